@@ -25,5 +25,5 @@ def scan_partitioned(spark: SparkSession, path: str,
 
 def scan_parquet(spark: SparkSession, path: str,
                  schema: StructType = schemas.LINE_SEARCH_HITS) -> DataFrame:
-    """Read every Parquet file of a folder as one typed table."""
-    return spark.read.schema(schema).parquet(path)
+    """Read every Parquet file of a folder (and its partition folders) as one typed table."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
