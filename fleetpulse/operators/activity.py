@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import parse_update_time, utc_date
+from fleetpulse.functions import direction_name, full_sign, parse_update_time, utc_date
+from fleetpulse.operators.joins import broadcast_if_small
 
 
 def daily_active_lines(readings: DataFrame) -> DataFrame:
@@ -44,3 +45,37 @@ def approx_distinct_signs_per_day(readings: DataFrame, rsd: float = 0.01) -> Dat
     """
     return readings.groupBy("ano", "mes", "dia").agg(
         F.approx_count_distinct("codigo_linha", rsd).cast("bigint").alias("signs"))
+
+
+def zone_daily_activity(readings: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per zone and UTC reading date: readings and distinct signs of lines the zone's search found.
+
+    A reading belongs to every zone under which a hit with its full sign is
+    stored. Readings are first counted per (sign, date), so the join to the
+    small (sign, zone) dimension sees one row per sign and day.
+    """
+    t = parse_update_time("hr_atualizacao")
+    per_sign_day = readings.select("codigo_linha", utc_date(t).alias("dia_leitura")) \
+        .filter(F.col("codigo_linha").isNotNull() & F.col("dia_leitura").isNotNull()) \
+        .groupBy("codigo_linha", "dia_leitura").agg(F.count(F.lit(1)).alias("n"))
+    zones = hits.filter(F.col("zona").isNotNull()) \
+        .select(full_sign("lt", "tl").alias("codigo_linha"), "zona").distinct()
+    joined = per_sign_day.join(broadcast_if_small(zones), "codigo_linha")
+    return joined.groupBy("zona", "dia_leitura").agg(
+        F.sum("n").cast("bigint").alias("readings"), F.count(F.lit(1)).alias("active_signs"))
+
+
+def line_direction_balance(catalog: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per full sign of the catalogue: readings decoded as outbound and as return.
+
+    Signs with readings in one direction only point to a line whose other
+    direction never reports. Readings are counted per sign before the join.
+    """
+    counts = readings.filter(F.col("codigo_linha").isNotNull()).groupBy("codigo_linha").agg(
+        F.sum(F.when(direction_name("sentido") == "Ida", 1).otherwise(0)).cast("bigint").alias("ida"),
+        F.sum(F.when(direction_name("sentido") == "Volta", 1).otherwise(0)).cast("bigint").alias("volta"))
+    signs = catalog.select(full_sign("lt", "tl").alias("LetreiroCompleto")).distinct()
+    joined = signs.join(counts, F.col("LetreiroCompleto") == F.col("codigo_linha"), "left")
+    return joined.select("LetreiroCompleto",
+                         F.coalesce("ida", F.lit(0)).cast("bigint").alias("ida_readings"),
+                         F.coalesce("volta", F.lit(0)).cast("bigint").alias("volta_readings"))

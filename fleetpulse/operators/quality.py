@@ -155,3 +155,19 @@ def zone_overlap_lines(hits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("zonas"),
         F.sort_array(F.collect_list("zona")).alias("zone_list"),
     ).filter(F.col("zonas") >= 2)
+
+
+def gold_store_audit(store: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Problems in a stored gold table, one row per (key, issue).
+
+    Issues: ``no_time`` (no reading time), ``after_load`` (reading time
+    later than the row's load time) and ``retired_sign`` (the sign is no
+    full sign of today's catalogue).
+    """
+    signs = catalog.select(full_sign("lt", "tl").alias("sign")).distinct()
+    flagged = store.join(signs, F.col("codigo_linha") == F.col("sign"), "left")
+    issues = F.array_compact(F.array(
+        F.when(F.col("hr_atualizacao").isNull(), F.lit("no_time")),
+        F.when(F.col("hr_atualizacao") > F.col("data_ingestao"), F.lit("after_load")),
+        F.when(F.col("sign").isNull(), F.lit("retired_sign"))))
+    return flagged.select("DescricaoCompleto", "Sentido", "codigo_linha", F.explode(issues).alias("issue"))

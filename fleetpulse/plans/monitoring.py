@@ -122,3 +122,52 @@ polls AS (
 SELECT m.ingested_at, coalesce(p.readings, 0) AS readings, coalesce(p.lines, 0) AS lines
 FROM marks m LEFT JOIN polls p ON m.ingested_at = p.ingested_at
 """
+
+
+def zone_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings and reporting signs per search zone and reading date."""
+    return activity.zone_daily_activity(_readings(spark, tables), read_table(spark, tables, "line_search_hits"))
+
+
+def line_direction_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings per catalogue sign in each direction."""
+    return activity.line_direction_balance(read_table(spark, tables, "line_catalog"), _readings(spark, tables))
+
+
+def gold_store_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of the stored gold table without a time, timed after their load, or of retired signs."""
+    return quality.gold_store_audit(read_table(spark, tables, "latest_position_store"),
+                                    read_table(spark, tables, "line_catalog"))
+
+
+ZONE_DAILY_ACTIVITY_SQL = f"""
+WITH r AS (SELECT codigo_linha, CAST(timezone('UTC', t) AS DATE) AS dia_leitura
+           FROM (SELECT codigo_linha, {PARSED_TIME_SQL} AS t FROM position_readings) x
+           WHERE codigo_linha IS NOT NULL AND t IS NOT NULL),
+z AS (SELECT DISTINCT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS codigo_linha, zona
+      FROM line_search_hits WHERE zona IS NOT NULL)
+SELECT zona, dia_leitura, count(*) AS readings, count(DISTINCT r.codigo_linha) AS active_signs
+FROM r JOIN z ON r.codigo_linha = z.codigo_linha GROUP BY zona, dia_leitura
+"""
+
+LINE_DIRECTION_BALANCE_SQL = """
+WITH s AS (SELECT DISTINCT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS LetreiroCompleto FROM line_catalog)
+SELECT LetreiroCompleto,
+       CAST(count(CASE WHEN r.sentido = 1 THEN 1 END) AS BIGINT) AS ida_readings,
+       CAST(count(CASE WHEN r.codigo_linha IS NOT NULL AND r.sentido IS DISTINCT FROM 1 THEN 1 END) AS BIGINT)
+         AS volta_readings
+FROM s LEFT JOIN position_readings r ON r.codigo_linha = s.LetreiroCompleto
+GROUP BY LetreiroCompleto
+"""
+
+GOLD_STORE_AUDIT_SQL = """
+WITH signs AS (SELECT DISTINCT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS sign FROM line_catalog)
+SELECT DescricaoCompleto, Sentido, codigo_linha, 'no_time' AS issue
+FROM latest_position_store WHERE hr_atualizacao IS NULL
+UNION ALL
+SELECT DescricaoCompleto, Sentido, codigo_linha, 'after_load'
+FROM latest_position_store WHERE hr_atualizacao > data_ingestao
+UNION ALL
+SELECT DescricaoCompleto, Sentido, codigo_linha, 'retired_sign'
+FROM latest_position_store WHERE codigo_linha NOT IN (SELECT sign FROM signs) OR codigo_linha IS NULL
+"""

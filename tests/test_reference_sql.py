@@ -56,6 +56,9 @@ CASES = {
     "bronze_quality_profile": (monitoring.bronze_quality_profile, monitoring.BRONZE_QUALITY_PROFILE_SQL),
     "dedupe_readings": (monitoring.dedupe_readings, monitoring.DEDUPE_READINGS_SQL),
     "poll_completeness": (monitoring.poll_completeness, monitoring.POLL_COMPLETENESS_SQL),
+    "zone_daily_activity": (monitoring.zone_daily_activity, monitoring.ZONE_DAILY_ACTIVITY_SQL),
+    "line_direction_balance": (monitoring.line_direction_balance, monitoring.LINE_DIRECTION_BALANCE_SQL),
+    "gold_store_audit": (monitoring.gold_store_audit, monitoring.GOLD_STORE_AUDIT_SQL),
 }
 
 ORDERED = {
