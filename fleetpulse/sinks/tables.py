@@ -53,16 +53,18 @@ def partition_keys(spark: SparkSession, n: int) -> DataFrame:
         width *= 4
 
 
-def append_polls(spark: SparkSession, polls: DataFrame, path: str, poll: str = "ingested_at") -> None:
+def append_polls(spark: SparkSession, polls: DataFrame, path: str, poll: str = "ingested_at",
+                 poll_times: DataFrame | None = None) -> None:
     """Append many polls in one job, each poll as exactly one new file under its date folder.
 
     Polls are numbered in time order; each gets a shuffle key that lands
     on its own partition, so one task writes each poll's file and the
     polls are written in parallel. The ``poll`` column is not stored.
-    Used to backfill bronze; a single arriving poll uses
-    :func:`append_by_ingest_date`.
+    ``poll_times`` (a frame with the ``poll`` column) lists the polls when
+    they are cheaper to get elsewhere than from ``polls`` itself; polls
+    without rows write nothing.
     """
-    order = polls.select(poll).distinct()
+    order = (polls if poll_times is None else poll_times).select(poll).distinct()
     n = order.count()
     if n == 0:
         return

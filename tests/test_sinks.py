@@ -195,3 +195,19 @@ def test_stale_partition_is_gone_after_full_refresh(spark):
     stale.write.partitionBy("ano", "mes", "dia").parquet(path)
     assert refresh.silver_positions_refresh(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), path) \
         .filter("ano = 1999").count() == 0
+
+
+def test_position_ingest_job_files_and_rows(spark, tables):
+    from fleetpulse.operators import bronze as bronze_ops
+    from fleetpulse.plans import jobs
+    from fleetpulse.sources import read_position_snapshots, read_table
+    path = fresh() + "/bronze"
+    replies = read_table(spark, tables, "position_responses")
+    counts = jobs.ingest_position_replies(spark, replies, path)
+    expected = bronze_ops.bronze_positions(
+        bronze_ops.flatten_positions(read_position_snapshots(replies), keep=("ingested_at",)))
+    back = scan_partitioned(spark, path)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    polls = replies.select("ingested_at").distinct().count()
+    assert len(data_files(path)) == polls == len(counts) - 1
+    assert counts["total"] == expected.count()
