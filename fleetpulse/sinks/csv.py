@@ -46,16 +46,15 @@ def export_single_csv(spark: SparkSession, df: DataFrame, file_path: str) -> Non
     """Write a small result as exactly one CSV file with a header at ``file_path``.
 
     The file is written by one task into a staging folder made for this
-    run and then moved to its fixed name; the staging folder is removed.
+    run and then renamed to its fixed name, replacing the previous export
+    in the same step; the staging folder is removed.
     """
     staging = f"{file_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     df.coalesce(1).write.options(**CSV_OPTIONS).csv(staging)
     parts = [f for f in fs.list_files(spark, staging) if f.startswith("part-") and f.endswith(".csv")]
     if len(parts) != 1:
         raise OSError(f"expected one CSV part in {staging}, found {len(parts)}")
-    if fs.exists(spark, file_path):
-        raise FileExistsError(file_path)
-    fs.rename(spark, f"{staging}/{parts[0]}", file_path)
+    fs.publish_file(spark, f"{staging}/{parts[0]}", file_path)
     fs.remove_own(spark, staging)
 
 

@@ -23,15 +23,19 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s, jvm = _fs_and_path(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging areas only)."""
     fs, p, _ = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def publish_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` in one rename that replaces an earlier ``dst`` (atomic on HDFS)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.mkdir(d.getParent(), jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
+    context.rename(jvm.org.apache.hadoop.fs.Path(src), d, options)

@@ -117,6 +117,10 @@ def test_export_single_csv_round_trip(spark):
         assert fh.readline().strip() == "a,b,c,d"
     back = sinks.read_csv(spark, target, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(TRICKY, key=repr)
+    # The next day's export replaces the file under the same name.
+    sinks.export_single_csv(spark, df.limit(1).select(F.lit("new").alias("a"), "b", "c", "d"), target)
+    assert [f for f in os.listdir(folder) if not f.startswith(".")] == ["view.csv"]
+    assert [r.a for r in sinks.read_csv(spark, target, df.schema).collect()] == ["new"]
 
 
 def test_export_zone_csv_one_file_per_zone(spark):
