@@ -128,7 +128,7 @@ def ingest_date_parts(spark: SparkSession, tables: str) -> DataFrame:
         "response_id", ano.alias("ano"), mes.alias("mes"), dia.alias("dia"), lote.alias("lote"))
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under
+# Expected results as DuckDB SQL over the stored tables registered as views under
 # their names. Tests compare the plans above with these statements.
 
 PARSED_TIME_SQL = (

@@ -53,7 +53,7 @@ def poll_completeness(spark: SparkSession, tables: str) -> DataFrame:
     return quality.poll_completeness(_readings(spark, tables))
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under
+# Expected results as DuckDB SQL over the stored tables registered as views under
 # their names. Tests compare the plans above with these statements.
 
 DAILY_ACTIVE_LINES_SQL = f"""

@@ -86,7 +86,7 @@ def terminal_transfer_components(spark: SparkSession, tables: str) -> DataFrame:
     return graph.terminal_components(read_table(spark, tables, "line_catalog"))
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under
+# Expected results as DuckDB SQL over the stored tables registered as views under
 # their names. Tests compare the plans above with these statements.
 
 DASHBOARD_VIEW_SQL = """

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the stored tables and a DuckDB reference."""
+"""Shared fixtures: one local Spark session, the stored tables and DuckDB over the same tables."""
 
 from __future__ import annotations
 

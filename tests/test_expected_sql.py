@@ -1,4 +1,4 @@
-"""Each plan returns exactly the rows of its reference SQL, on the regular and the odd tables."""
+"""Each plan returns exactly the rows of its expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -73,7 +73,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     plan, sql = CASES[name]
     assert_same_rows(plan(spark, folder), duck(folder), sql)
@@ -81,7 +81,7 @@ def test_matches_reference_sql(spark, request, which, name):
 
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 @pytest.mark.parametrize("name", sorted(ORDERED))
-def test_reports_match_reference_sql_in_order(spark, request, which, name):
+def test_reports_match_expected_sql_in_order(spark, request, which, name):
     folder = request.getfixturevalue(which)
     plan, sql = ORDERED[name]
     assert_same_rows(plan(spark, folder), duck(folder), sql, ordered=True)
