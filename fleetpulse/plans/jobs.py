@@ -30,8 +30,9 @@ def ingest_position_replies(spark: SparkSession, replies: DataFrame, bronze_path
                             quarantine_path: str | None = None) -> dict[str, int]:
     """Flatten captured position replies and append them to bronze under their ingestion date.
 
-    Each poll (one ``ingested_at``) becomes one new file; a batch of many
-    polls is written in one job. Failed and unreadable replies are skipped
+    The batch is written in one job, one file per task and date, so a
+    backfill of many polls gives few, large files (use ``sinks.append_polls``
+    for one file per poll). Failed and unreadable replies are skipped
     and counted (and written with their bodies to ``quarantine_path`` when
     given). A poll that yields no rows still leaves a typed zero-row file
     in its date folder. Returns the record counts per poll (batch label)
@@ -39,8 +40,7 @@ def ingest_position_replies(spark: SparkSession, replies: DataFrame, bronze_path
     """
     loadable = sources.position_reply_is_loadable(F.col("status"), F.col("body"))
     flat = bronze.flatten_positions(sources.read_position_snapshots(replies), keep=("ingested_at",))
-    sinks.append_polls(spark, bronze.bronze_positions(flat, keep_poll=True), bronze_path,
-                       poll_times=replies.select("ingested_at"))
+    sinks.append_by_ingest_date(bronze.bronze_positions(flat), bronze_path, single_file=False)
 
     # Per-poll bookkeeping: one small aggregate, one row per poll.
     per_poll_rows = flat.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("records"))
