@@ -34,24 +34,28 @@ LINE_FIELD_NAMES = {
 }
 
 
-def silver_positions(bronze: DataFrame) -> DataFrame:
+def silver_positions(bronze: DataFrame, tz: str = "UTC") -> DataFrame:
     """Decode bronze readings into the 13 silver columns.
 
     The reading time becomes a UTC instant (NULL when malformed), with its
-    UTC weekday, hour, minute and period of the day; direction and the
+    weekday, hour, minute and period of the day; direction and the
     accessibility flag become labels. ``hr_referencia`` is dropped.
+    The calendar fields are UTC clock values by default; ``tz`` (such as
+    ``"America/Sao_Paulo"``) gives them in that zone's local time instead,
+    while ``hr_atualizacao`` stays the same instant.
     """
     t = parse_update_time("hr_atualizacao")
-    hour = utc_hour(t)
+    local = t if tz == "UTC" else F.from_utc_timestamp(t, tz)
+    hour = utc_hour(local)
     return bronze.select(
         "codigo_linha",
         direction_name("sentido").alias("sentido"),
         "latitude",
         "longitude",
         t.alias("hr_atualizacao"),
-        weekday_name(t).alias("dia_semana"),
+        weekday_name(local).alias("dia_semana"),
         hour.alias("hora"),
-        utc_minute(t).alias("minuto"),
+        utc_minute(local).alias("minuto"),
         day_period(hour).alias("periodo_do_dia"),
         yes_no("acessivel").alias("acessivel"),
         F.col("ano").cast("int"),

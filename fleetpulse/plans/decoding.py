@@ -58,61 +58,73 @@ def latest_per_key(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_update_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's time text and the UTC instant it denotes (NULL when malformed)."""
     return _readings(spark, tables).select(
         F.col("hr_atualizacao").alias("texto"), fn.parse_update_time("hr_atualizacao").alias("hr_atualizacao"))
 
 
 def weekday_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's time text and its Portuguese weekday (Sabado when missing)."""
     return _readings(spark, tables).select(
         F.col("hr_atualizacao").alias("texto"),
         fn.weekday_name(fn.parse_update_time("hr_atualizacao")).alias("dia_semana"))
 
 
 def hour_minute(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's time text with its UTC hour and minute."""
     hour, minute = fn.hour_minute(fn.parse_update_time("hr_atualizacao"))
     return _readings(spark, tables).select(
         F.col("hr_atualizacao").alias("texto"), hour.alias("hora"), minute.alias("minuto"))
 
 
 def day_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's time text with its UTC hour and period of the day."""
     hour = fn.utc_hour(fn.parse_update_time("hr_atualizacao"))
     return _readings(spark, tables).select(
         F.col("hr_atualizacao").alias("texto"), hour.alias("hora"), fn.day_period(hour).alias("periodo_do_dia"))
 
 
 def clock_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's time text with its UTC clock time HH:mm:ss."""
     return _readings(spark, tables).select(
         F.col("hr_atualizacao").alias("texto"),
         fn.clock_time(fn.parse_update_time("hr_atualizacao")).alias("hora"))
 
 
 def yes_no(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's accessibility flag as Sim or Nao."""
     return _readings(spark, tables).select("acessivel", fn.yes_no("acessivel").alias("rotulo"))
 
 
 def direction_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's direction code as Ida or Volta."""
     return _readings(spark, tables).select("sentido", fn.direction_name("sentido").alias("sentido_nome"))
 
 
 def coordinate_label(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading's position as 'latitude, longitude' text."""
     return _readings(spark, tables).select(
         "latitude", "longitude", fn.coordinate_label("latitude", "longitude").alias("coord"))
 
 
 def line_type_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Each catalogue line's type code and its name."""
     return _catalog(spark, tables).select("cl", "tl", fn.line_type_name("tl").alias("TipoLinhaDescricao"))
 
 
 def full_sign(spark: SparkSession, tables: str) -> DataFrame:
+    """Each catalogue line's full sign, number and type code."""
     return _catalog(spark, tables).select("cl", fn.full_sign("lt", "tl").alias("LetreiroCompleto"))
 
 
 def headsign(spark: SparkSession, tables: str) -> DataFrame:
+    """Each catalogue line's headsign: full sign and the terminal it heads to."""
     sign = fn.full_sign("lt", "tl")
     return _catalog(spark, tables).select("cl", fn.headsign(sign, "sl", "tp", "ts").alias("DescricaoCompleto"))
 
 
 def route_label(spark: SparkSession, tables: str) -> DataFrame:
+    """Each catalogue line's route as 'origin -> destination'."""
     return _catalog(spark, tables).select("cl", fn.route_label("tp", "ts").alias("rota"))
 
 
@@ -123,6 +135,7 @@ def load_stamp(spark: SparkSession, tables: str,
 
 
 def ingest_date_parts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each captured position reply's ingestion year, month, day and batch label."""
     ano, mes, dia, lote = fn.ingest_date_parts("ingested_at")
     return read_table(spark, tables, "position_responses").select(
         "response_id", ano.alias("ano"), mes.alias("mes"), dia.alias("dia"), lote.alias("lote"))

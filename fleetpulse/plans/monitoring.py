@@ -14,42 +14,52 @@ def _readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_active_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC reading date: reporting line signs and readings."""
     return activity.daily_active_lines(_readings(spark, tables))
 
 
 def readings_by_weekday_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings per weekday and period of the day."""
     return activity.readings_by_weekday_period(silver.silver_positions(_readings(spark, tables)))
 
 
 def accessible_share_by_line(spark: SparkSession, tables: str) -> DataFrame:
+    """Per line sign: readings, accessible readings and their share."""
     return activity.accessible_share_by_line(silver.silver_positions(_readings(spark, tables)))
 
 
 def hourly_line_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings per line sign and UTC hour."""
     return activity.hourly_line_activity(silver.silver_positions(_readings(spark, tables)))
 
 
 def approx_distinct_signs_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ingestion date, an estimate of the distinct line signs reporting."""
     return activity.approx_distinct_signs_per_day(_readings(spark, tables))
 
 
 def reading_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ingestion date, approximate median and 95th percentile of reading lag."""
     return quality.reading_lag_quantiles(_readings(spark, tables))
 
 
 def reading_lag_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ingestion date, valid times, late and future readings and the largest lag."""
     return quality.reading_lag_profile(_readings(spark, tables))
 
 
 def bronze_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ingestion date, counts of each kind of dirt in bronze positions."""
     return quality.bronze_quality_profile(_readings(spark, tables))
 
 
 def dedupe_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct vehicle reading, with how often and when it was seen."""
     return quality.dedupe_readings(_readings(spark, tables))
 
 
 def poll_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per 10-minute poll with readings and signs seen, zeros in gaps."""
     return quality.poll_completeness(_readings(spark, tables))
 
 

@@ -18,26 +18,32 @@ def dashboard_view(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lines_per_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard: distinct lines found per zone, largest first."""
     return reports.lines_per_zone(dashboard_view(spark, tables))
 
 
 def circular_share_by_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard: percentage of circular lines per zone, largest first."""
     return reports.circular_share_by_zone(dashboard_view(spark, tables))
 
 
 def top_origin_destination(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Dashboard: the origin-destination pairs with the most search hits."""
     return reports.top_origin_destination(dashboard_view(spark, tables), k)
 
 
 def direction_by_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard: lines per zone and direction."""
     return reports.direction_by_zone(dashboard_view(spark, tables))
 
 
 def lines_per_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard: the 'lines by type' report, grouped by the direction column."""
     return reports.lines_per_type(dashboard_view(spark, tables))
 
 
 def line_terminals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stored line hit with its id and departure and arrival terminals."""
     return reports.line_terminals(_hits(spark, tables))
 
 
@@ -53,31 +59,38 @@ def search_lines_by_zone(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def join_on_line_number(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings joined to line hits on the bare sign number, with terminals and a coordinate label."""
     return reports.join_on_line_number(read_table(spark, tables, "position_readings"), _hits(spark, tables))
 
 
 def positions_per_line(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze readings per line sign."""
     return reports.positions_per_line(read_table(spark, tables, "position_readings"))
 
 
 def busiest_lines(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The line signs with the most bronze readings."""
     return reports.busiest_lines(read_table(spark, tables, "position_readings"), k)
 
 
 def zone_overlap_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Line ids the search returned under two or more zones."""
     return quality.zone_overlap_lines(_hits(spark, tables))
 
 
 def line_catalog_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines added, removed or changed in the catalogue since the stored search."""
     return quality.line_catalog_changes(read_table(spark, tables, "line_catalog"), _hits(spark, tables))
 
 
 def silent_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogue line directions without any decoded reading."""
     return quality.silent_lines(read_table(spark, tables, "line_catalog"),
                                 read_table(spark, tables, "position_readings"))
 
 
 def unmatched_position_signs(spark: SparkSession, tables: str) -> DataFrame:
+    """Reading signs that no stored line matches, with reading counts."""
     return quality.unmatched_position_signs(read_table(spark, tables, "position_readings"), _hits(spark, tables))
 
 
