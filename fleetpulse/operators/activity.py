@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import direction_name, full_sign, parse_update_time, utc_date
+from fleetpulse.functions import direction_name, full_sign, parse_update_time, utc_date, utc_hour
 from fleetpulse.operators.joins import broadcast_if_small
 
 
@@ -79,3 +79,50 @@ def line_direction_balance(catalog: DataFrame, readings: DataFrame) -> DataFrame
     return joined.select("LetreiroCompleto",
                          F.coalesce("ida", F.lit(0)).cast("bigint").alias("ida_readings"),
                          F.coalesce("volta", F.lit(0)).cast("bigint").alias("volta_readings"))
+
+
+def reading_gaps_per_line(readings: DataFrame, poll_seconds: int = 600) -> DataFrame:
+    """Per line sign, decoded direction and ingestion date: polls with a reading and the longest
+    run of consecutive polls without one, counting from the day's first to its last poll
+    (gaps in whole poll intervals, rounded down).
+
+    Readings are first reduced to distinct (sign, direction, poll), so each
+    window partition holds at most one row per poll of the day, however
+    busy the line; gaps come from the previous poll with ``lag``.
+    """
+    date = ["ano", "mes", "dia"]
+    seen = readings.filter(F.col("codigo_linha").isNotNull()).select(
+        "codigo_linha", direction_name("sentido").alias("sentido"), *date,
+        F.unix_seconds("ingested_at").alias("poll")).distinct()
+    bounds = readings.groupBy(*date).agg(F.min(F.unix_seconds("ingested_at")).alias("first_poll"),
+                                        F.max(F.unix_seconds("ingested_at")).alias("last_poll"))
+    w = Window.partitionBy("codigo_linha", "sentido", *date).orderBy("poll")
+    steps = seen.join(bounds, date).withColumn(
+        "prev", F.coalesce(F.lag("poll").over(w), F.col("first_poll") - poll_seconds))
+    per_group = steps.groupBy("codigo_linha", "sentido", *date).agg(
+        F.count(F.lit(1)).alias("polls_seen"),
+        F.max(F.floor((F.col("poll") - F.col("prev")) / poll_seconds) - 1).alias("inner_gap"),
+        F.max("poll").alias("last_seen"), F.first("last_poll").alias("last_poll"))
+    tail = F.floor((F.col("last_poll") - F.col("last_seen")) / poll_seconds)
+    return per_group.select("codigo_linha", "sentido", *date, "polls_seen",
+                            F.greatest("inner_gap", tail).cast("bigint").alias("longest_gap_polls"))
+
+
+def zone_coverage_by_hour(readings: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per search zone and UTC hour of the reading: the zone's line signs, how many reported in
+    that hour at least once, and the share.
+
+    Readings are reduced to distinct (sign, hour) before the join to the
+    small (sign, zone) dimension.
+    """
+    t = parse_update_time("hr_atualizacao")
+    sign_hours = readings.select("codigo_linha", utc_hour(t).alias("hora")) \
+        .filter(F.col("codigo_linha").isNotNull() & F.col("hora").isNotNull()).distinct()
+    zones = hits.filter(F.col("zona").isNotNull()) \
+        .select(full_sign("lt", "tl").alias("codigo_linha"), "zona").distinct()
+    zone_size = zones.groupBy("zona").agg(F.count(F.lit(1)).alias("zone_lines"))
+    reporting = sign_hours.join(broadcast_if_small(zones), "codigo_linha") \
+        .groupBy("zona", "hora").agg(F.count(F.lit(1)).alias("reporting_lines"))
+    return reporting.join(zone_size, "zona").select(
+        "zona", "hora", "zone_lines", "reporting_lines",
+        (F.col("reporting_lines") / F.col("zone_lines")).alias("share"))

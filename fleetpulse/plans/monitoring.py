@@ -150,6 +150,16 @@ def gold_store_audit(spark: SparkSession, tables: str) -> DataFrame:
                                     read_table(spark, tables, "line_catalog"))
 
 
+def reading_gaps_per_line(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sign, direction and ingestion date: polls with readings and the longest run without."""
+    return activity.reading_gaps_per_line(_readings(spark, tables))
+
+
+def zone_coverage_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Per search zone and UTC hour: share of the zone's lines that reported."""
+    return activity.zone_coverage_by_hour(_readings(spark, tables), read_table(spark, tables, "line_search_hits"))
+
+
 ZONE_DAILY_ACTIVITY_SQL = f"""
 WITH r AS (SELECT codigo_linha, CAST(timezone('UTC', t) AS DATE) AS dia_leitura
            FROM (SELECT codigo_linha, {PARSED_TIME_SQL} AS t FROM position_readings) x
@@ -181,3 +191,35 @@ UNION ALL
 SELECT DescricaoCompleto, Sentido, codigo_linha, 'retired_sign'
 FROM latest_position_store WHERE codigo_linha NOT IN (SELECT sign FROM signs) OR codigo_linha IS NULL
 """
+
+READING_GAPS_PER_LINE_SQL = """
+WITH seen AS (
+  SELECT DISTINCT codigo_linha, CASE WHEN sentido = 1 THEN 'Ida' ELSE 'Volta' END AS sentido,
+         ano, mes, dia, CAST(epoch(ingested_at) AS BIGINT) AS poll
+  FROM position_readings WHERE codigo_linha IS NOT NULL),
+bounds AS (
+  SELECT ano, mes, dia, CAST(min(epoch(ingested_at)) AS BIGINT) AS first_poll,
+         CAST(max(epoch(ingested_at)) AS BIGINT) AS last_poll
+  FROM position_readings GROUP BY ano, mes, dia),
+steps AS (
+  SELECT s.*, b.first_poll, b.last_poll,
+         coalesce(lag(poll) OVER (PARTITION BY codigo_linha, sentido, s.ano, s.mes, s.dia ORDER BY poll),
+                  b.first_poll - 600) AS prev
+  FROM seen s JOIN bounds b USING (ano, mes, dia))
+SELECT codigo_linha, sentido, ano, mes, dia, count(*) AS polls_seen,
+       CAST(greatest(max((poll - prev) // 600 - 1), (max(last_poll) - max(poll)) // 600) AS BIGINT)
+         AS longest_gap_polls
+FROM steps GROUP BY codigo_linha, sentido, ano, mes, dia
+"""
+
+ZONE_COVERAGE_BY_HOUR_SQL = f"""
+WITH sh AS (SELECT DISTINCT codigo_linha, CAST(hour(timezone('UTC', t)) AS INTEGER) AS hora
+            FROM (SELECT codigo_linha, {PARSED_TIME_SQL} AS t FROM position_readings) x
+            WHERE codigo_linha IS NOT NULL AND t IS NOT NULL),
+z AS (SELECT DISTINCT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS codigo_linha, zona
+      FROM line_search_hits WHERE zona IS NOT NULL),
+zs AS (SELECT zona, count(*) AS zone_lines FROM z GROUP BY zona),
+r AS (SELECT zona, hora, count(*) AS reporting_lines FROM sh JOIN z USING (codigo_linha) GROUP BY ALL)
+SELECT zona, hora, zone_lines, reporting_lines, reporting_lines / zone_lines AS share
+FROM r JOIN zs USING (zona)
+"""

@@ -59,6 +59,8 @@ CASES = {
     "zone_daily_activity": (monitoring.zone_daily_activity, monitoring.ZONE_DAILY_ACTIVITY_SQL),
     "line_direction_balance": (monitoring.line_direction_balance, monitoring.LINE_DIRECTION_BALANCE_SQL),
     "gold_store_audit": (monitoring.gold_store_audit, monitoring.GOLD_STORE_AUDIT_SQL),
+    "reading_gaps_per_line": (monitoring.reading_gaps_per_line, monitoring.READING_GAPS_PER_LINE_SQL),
+    "zone_coverage_by_hour": (monitoring.zone_coverage_by_hour, monitoring.ZONE_COVERAGE_BY_HOUR_SQL),
 }
 
 ORDERED = {
