@@ -122,7 +122,10 @@ def _replace_from_staging(spark: SparkSession, staged: str, path: str, schema: S
     writer = new.write.mode("overwrite").options(**NO_SUCCESS_MARKER)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    except Exception as exc:
+        raise RuntimeError(f"replacing {path} failed; the complete new table is kept at {staged}") from exc
     fs.remove_own(spark, staged)
 
 
@@ -161,7 +164,8 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: list[s
         return
     target = spark.read.schema(schema).parquet(path)
     if newer_by is None:
-        merged = target.join(source.select(*keys), keys, "left_anti").unionByName(source)
+        merged = target.join(source.select(*keys), keys, "left_anti").unionByName(source) \
+            .select(*schema.fieldNames())
     else:
         order_t = F.struct(*[F.col(f"t.{c}") for c in newer_by])
         order_s = F.struct(*[F.col(f"s.{c}") for c in newer_by])
