@@ -3,6 +3,7 @@
 from fleetpulse.sources.responses import (
     line_reply_is_loadable,
     position_reply_is_loadable,
+    read_captured_replies,
     read_line_responses,
     read_position_snapshots,
     reply_quarantine,
@@ -11,6 +12,6 @@ from fleetpulse.sources.tables import read_table, scan_parquet, scan_partitioned
 
 __all__ = [
     "line_reply_is_loadable", "position_reply_is_loadable", "read_line_responses",
-    "read_position_snapshots", "read_table", "reply_quarantine", "scan_parquet",
+    "read_captured_replies", "read_position_snapshots", "read_table", "reply_quarantine", "scan_parquet",
     "scan_partitioned",
 ]
