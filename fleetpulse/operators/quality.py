@@ -64,6 +64,19 @@ def reading_lag_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def late_reading_share_by_line(readings: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per line sign and ingestion date: readings with a valid time, those more than
+    ``late_seconds`` older than their poll, and the late share."""
+    t = parse_update_time("hr_atualizacao")
+    lag = F.unix_seconds(F.col("ingested_at")) - F.unix_seconds(t)
+    timed = readings.filter(F.col("codigo_linha").isNotNull() & t.isNotNull()) \
+        .select("codigo_linha", *DATE, lag.alias("lag"))
+    return timed.groupBy("codigo_linha", *DATE).agg(
+        F.count(F.lit(1)).alias("valid_times"),
+        F.sum(F.when(F.col("lag") > late_seconds, 1).otherwise(0)).cast("bigint").alias("late_readings"),
+    ).withColumn("late_share", F.col("late_readings") / F.col("valid_times"))
+
+
 def reading_lag_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per ingestion date, approximate median and 95th percentile of the reading lag in seconds.
 

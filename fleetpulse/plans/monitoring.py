@@ -160,6 +160,11 @@ def zone_coverage_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     return activity.zone_coverage_by_hour(_readings(spark, tables), read_table(spark, tables, "line_search_hits"))
 
 
+def late_reading_share_by_line(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sign and ingestion date: readings over an hour older than their poll, and their share."""
+    return quality.late_reading_share_by_line(_readings(spark, tables))
+
+
 ZONE_DAILY_ACTIVITY_SQL = f"""
 WITH r AS (SELECT codigo_linha, CAST(timezone('UTC', t) AS DATE) AS dia_leitura
            FROM (SELECT codigo_linha, {PARSED_TIME_SQL} AS t FROM position_readings) x
@@ -223,3 +228,11 @@ r AS (SELECT zona, hora, count(*) AS reporting_lines FROM sh JOIN z USING (codig
 SELECT zona, hora, zone_lines, reporting_lines, reporting_lines / zone_lines AS share
 FROM r JOIN zs USING (zona)
 """
+
+LATE_READING_SHARE_BY_LINE_SQL = f"""
+SELECT codigo_linha, ano, mes, dia, count(*) AS valid_times,
+       CAST(sum(CASE WHEN epoch(ingested_at) - epoch(t) > 3600 THEN 1 ELSE 0 END) AS BIGINT) AS late_readings,
+       sum(CASE WHEN epoch(ingested_at) - epoch(t) > 3600 THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM (SELECT *, {PARSED_TIME_SQL} AS t FROM position_readings) r
+WHERE codigo_linha IS NOT NULL AND t IS NOT NULL GROUP BY codigo_linha, ano, mes, dia
+"""

@@ -61,6 +61,8 @@ CASES = {
     "gold_store_audit": (monitoring.gold_store_audit, monitoring.GOLD_STORE_AUDIT_SQL),
     "reading_gaps_per_line": (monitoring.reading_gaps_per_line, monitoring.READING_GAPS_PER_LINE_SQL),
     "zone_coverage_by_hour": (monitoring.zone_coverage_by_hour, monitoring.ZONE_COVERAGE_BY_HOUR_SQL),
+    "late_reading_share_by_line": (monitoring.late_reading_share_by_line,
+                                   monitoring.LATE_READING_SHARE_BY_LINE_SQL),
 }
 
 ORDERED = {
