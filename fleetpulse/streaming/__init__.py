@@ -1,6 +1,7 @@
 """Structured Streaming versions of the ingest jobs and a live fleet monitor."""
 
 from fleetpulse.streaming.streams import (
+    run_to_completion,
     stream_bronze_positions,
     stream_latest_position,
     stream_readings_per_poll,
@@ -8,5 +9,5 @@ from fleetpulse.streaming.streams import (
     trigger_options,
 )
 
-__all__ = ["stream_bronze_positions", "stream_latest_position", "stream_readings_per_poll",
+__all__ = ["run_to_completion", "stream_bronze_positions", "stream_latest_position", "stream_readings_per_poll",
            "stream_silver_positions", "trigger_options"]
