@@ -123,6 +123,11 @@ def test_export_single_csv_round_trip(spark):
     assert [r.a for r in sinks.read_csv(spark, target, df.schema).collect()] == ["new"]
 
 
+def test_export_single_csv_refuses_large_results(spark):
+    with pytest.raises(ValueError):
+        sinks.export_single_csv(spark, spark.range(11), fresh() + "/x.csv", max_rows=10)
+
+
 def test_export_zone_csv_one_file_per_zone(spark):
     folder = fresh()
     rows = [("z1", "t", dt.datetime(2026, 3, 8, tzinfo=UTC), 1, True, "A", 1, 10, "X, \"Y\"", ""),
