@@ -15,6 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse import schemas, sinks, sources
 from fleetpulse.functions import ingest_date_parts
@@ -65,7 +66,8 @@ def ingest_position_replies(spark: SparkSession, replies: DataFrame, bronze_path
 
 
 def ingest_line_replies(spark: SparkSession, replies: DataFrame, bronze_lines_path: str,
-                        csv_destinations: list[str] = (), quarantine_path: str | None = None) -> DataFrame:
+                        csv_destinations: tuple[str, ...] | list[str] = (),
+                        quarantine_path: str | None = None) -> DataFrame:
     """Load today's line-search replies into bronze lines, replacing only zones that got rows.
 
     Each non-empty zone is also exported as one CSV file per destination.
@@ -93,7 +95,7 @@ def refresh_silver_positions(spark: SparkSession, bronze_path: str, silver_path:
 
 
 def refresh_silver_lines(spark: SparkSession, bronze_lines_path: str, silver_path: str,
-                         schema=schemas.BRONZE_LINES) -> None:
+                         schema: StructType = schemas.BRONZE_LINES) -> None:
     """Decode all bronze lines and replace the unpartitioned silver line table."""
     sinks.overwrite_table(silver.silver_lines(scan_parquet(spark, bronze_lines_path, schema)), silver_path)
 
