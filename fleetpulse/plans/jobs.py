@@ -88,10 +88,25 @@ def ingest_line_replies(spark: SparkSession, replies: DataFrame, bronze_lines_pa
     return counts
 
 
-def refresh_silver_positions(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
-    """Decode all of bronze and replace the whole silver position table."""
+def refresh_silver_positions(spark: SparkSession, bronze_path: str, silver_path: str,
+                             dates: list[tuple[int, int, int]] | None = None) -> None:
+    """Decode bronze into the silver position table.
+
+    Without ``dates`` all of bronze is decoded and the whole table replaced
+    (dates missing from bronze disappear). With ``dates`` (``(ano, mes, dia)``
+    tuples) only those ingestion dates are read, through partition pruning,
+    and only their partitions are replaced, so a daily run touches one day.
+    """
     bronze_df = scan_partitioned(spark, bronze_path, schemas.BRONZE_POSITIONS)
-    sinks.overwrite_partitioned(silver.silver_positions(bronze_df), silver_path)
+    if dates is None:
+        sinks.overwrite_partitioned(silver.silver_positions(bronze_df), silver_path)
+        return
+    wanted = None
+    for ano, mes, dia in dates:
+        cond = (F.col("ano") == ano) & (F.col("mes") == mes) & (F.col("dia") == dia)
+        wanted = cond if wanted is None else wanted | cond
+    if wanted is not None:
+        sinks.overwrite_partitions(silver.silver_positions(bronze_df.filter(wanted)), silver_path)
 
 
 def refresh_silver_lines(spark: SparkSession, bronze_lines_path: str, silver_path: str,

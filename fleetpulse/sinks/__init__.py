@@ -8,6 +8,7 @@ from fleetpulse.sinks.tables import (
     append_polls,
     compact_partitions,
     overwrite_partitioned,
+    overwrite_partitions,
     overwrite_table,
     replace_zones,
     upsert_table,
@@ -16,7 +17,7 @@ from fleetpulse.sinks.tables import (
 
 __all__ = [
     "CSV_OPTIONS", "DuplicateKeyError", "append_by_ingest_date", "append_polls", "compact_partitions",
-    "export_single_csv", "export_zone_csv", "load_table_jdbc", "overwrite_partitioned",
+    "export_single_csv", "export_zone_csv", "load_table_jdbc", "overwrite_partitioned", "overwrite_partitions",
     "overwrite_table", "read_csv", "read_table_jdbc", "replace_zones", "upsert_table",
     "write_empty_snapshot", "write_if_absent",
 ]

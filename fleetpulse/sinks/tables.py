@@ -104,6 +104,18 @@ def overwrite_partitioned(df: DataFrame, path: str, columns: tuple[str, ...] = t
         .partitionBy(*columns).parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, columns: tuple[str, ...] = tuple(schemas.DATE_PARTITIONS),
+                         compression: str = "snappy") -> None:
+    """Replace only the partitions present in ``df``; all other partitions stay.
+
+    Spark writes the new partitions to a staging area and swaps each one in
+    at job commit, so a failed job leaves the old partitions in place.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .option("compression", compression).options(**NO_SUCCESS_MARKER) \
+        .partitionBy(*columns).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, compression: str = "snappy") -> None:
     """Replace an unpartitioned table in full, without success marker files."""
     df.write.mode("overwrite").option("compression", compression).options(**NO_SUCCESS_MARKER).parquet(path)

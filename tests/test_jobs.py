@@ -79,3 +79,23 @@ def test_gold_upsert_replaces_matched_keys_and_keeps_the_rest(spark, small):
     assert spark.read.parquet(out).columns == schemas.GOLD_LATEST_POSITION.fieldNames()
     _same(merged, expected)
     _same(jobs.upsert_gold(spark, positions, lines, out, LOAD), expected)
+
+
+def test_silver_refresh_of_chosen_dates_keeps_the_others(spark, small):
+    out = tempfile.mkdtemp(prefix="fleetpulse-job-test-")
+    readings = read_table(spark, small, "position_readings")
+    readings.drop("ingested_at").write.partitionBy("ano", "mes", "dia").parquet(f"{out}/bronze")
+    jobs.refresh_silver_positions(spark, f"{out}/bronze", f"{out}/silver")
+    first = spark.read.parquet(f"{out}/silver").select(*schemas.SILVER_POSITIONS.fieldNames()).collect()
+    day = readings.select("ano", "mes", "dia").distinct().orderBy("ano", "mes", "dia").first()
+    # Change that day in bronze, then refresh only that day.
+    changed = readings.filter((F.col("ano") == day.ano) & (F.col("mes") == day.mes) & (F.col("dia") == day.dia)) \
+        .withColumn("sentido", F.lit(1).cast("bigint")).drop("ingested_at")
+    changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("ano", "mes", "dia").parquet(f"{out}/bronze")
+    jobs.refresh_silver_positions(spark, f"{out}/bronze", f"{out}/silver", dates=[tuple(day)])
+    back = spark.read.schema(schemas.SILVER_POSITIONS).parquet(f"{out}/silver") \
+        .select(*schemas.SILVER_POSITIONS.fieldNames())
+    is_day = (F.col("ano") == day.ano) & (F.col("mes") == day.mes) & (F.col("dia") == day.dia)
+    _same(back.filter(is_day), silver.silver_positions(changed))
+    _same(back.filter(~is_day), spark.createDataFrame(first, schemas.SILVER_POSITIONS).filter(~is_day))
