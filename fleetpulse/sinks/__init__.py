@@ -1,5 +1,7 @@
 """Table writers: appends, zone refreshes, overwrites, compaction, CSV exports, upserts, JDBC."""
 
+from fleetpulse.sinks import fs
+
 from fleetpulse.sinks.csv import CSV_OPTIONS, export_single_csv, export_zone_csv, read_csv, write_if_absent
 from fleetpulse.sinks.jdbc import load_table_jdbc, read_table_jdbc
 from fleetpulse.sinks.tables import (
@@ -16,7 +18,7 @@ from fleetpulse.sinks.tables import (
 )
 
 __all__ = [
-    "CSV_OPTIONS", "DuplicateKeyError", "append_by_ingest_date", "append_polls", "compact_partitions",
+    "fs", "CSV_OPTIONS", "DuplicateKeyError", "append_by_ingest_date", "append_polls", "compact_partitions",
     "export_single_csv", "export_zone_csv", "load_table_jdbc", "overwrite_partitioned", "overwrite_partitions",
     "overwrite_table", "read_csv", "read_table_jdbc", "replace_zones", "upsert_table",
     "write_empty_snapshot", "write_if_absent",
