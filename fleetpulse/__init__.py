@@ -14,6 +14,7 @@ Layout:
   compaction, CSV exports, keyed upserts and JDBC loads
 * ``plans``      -- runnable jobs over a folder of tables
 * ``streaming``  -- Structured Streaming versions of the ingest jobs
+* ``cli``        -- ``python -m fleetpulse`` to list and run the plans
 
 Transforms never collect data to the driver, so the same code serves
 batch and streaming and scales with the cluster.
