@@ -71,12 +71,14 @@ def double_text(x: Column | str) -> Column:
     """Shortest round-trip decimal text of a double, never in exponent form.
 
     Spark prints ``-23.5`` and ``0.0`` as such but switches to exponent
-    form outside [1e-3, 1e7); those values are expanded through a decimal.
+    form outside [1e-3, 1e7); those values are expanded exactly through a
+    decimal wide enough for 17 significant digits (down to 1e-20 and up to
+    1e22; beyond that the exponent form is kept).
     """
     c = as_col(x)
     s = c.cast("string")
     small = F.regexp_replace(s.try_cast("decimal(38,37)").cast("string"), "0+$", "")
-    large = F.regexp_replace(s.try_cast("decimal(38,6)").cast("string"), "0+$", "")
+    large = F.regexp_replace(s.try_cast("decimal(38,16)").cast("string"), "0+$", "")
     expanded = F.when(F.abs(c) < 1, small).otherwise(large)
     expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
     return F.when(s.contains("E"), F.coalesce(expanded, s)).otherwise(s)
