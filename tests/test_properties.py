@@ -62,3 +62,26 @@ def test_latest_per_key_equals_brute_force(spark, readings):
     order = ["hr_atualizacao", "latitude", "longitude"] + [c for c in pos.columns if c not in keys + [
         "hr_atualizacao", "latitude", "longitude"]]
     assert _same(gold.latest_per_key(pos), _ranked(pos, keys, order))
+
+
+def _shortest_plain(v: float) -> str:
+    """Python's shortest round-trip form of ``v``, written without an exponent."""
+    from decimal import Decimal
+    text = repr(v)
+    if "e" in text:
+        text = format(Decimal(text), "f")
+        if "." not in text:
+            text += ".0"
+    return text
+
+
+def test_double_text_is_shortest_round_trip(spark):
+    import random
+    from fleetpulse.functions import double_text
+    rnd = random.Random(11)
+    values = ([rnd.uniform(-90, 90) for _ in range(8000)]
+              + [round(rnd.uniform(-180, 180), rnd.randint(0, 8)) for _ in range(8000)]
+              + [rnd.uniform(1e-12, 1e-3) for _ in range(2000)] + [rnd.uniform(1e7, 1e15) for _ in range(2000)])
+    rows = spark.createDataFrame([(v,) for v in values], "x DOUBLE").select("x", double_text("x").alias("s")).collect()
+    bad = [(r.x, r.s) for r in rows if r.s != _shortest_plain(r.x)]
+    assert not bad, bad[:5]
