@@ -1,14 +1,11 @@
-"""The terminal network: terminals linked by catalogue lines, grouped into components.
-
-Connected components are found by label propagation with pointer jumping,
-expressed as joins and aggregates. Every terminal starts labelled with
-itself; each round it takes the smallest label among itself and its
-neighbours, then the label of that label. Labels only shrink and stay
-terminals of the same component, so when a round changes nothing every
-component carries its smallest terminal. Pointer jumping makes the number
-of rounds grow with the logarithm of the component's diameter. Each
-round's labels are checkpointed to the session's checkpoint folder, which
-keeps the plan short and lets a lost executor recompute one round only.
+"""Connected components, and the terminal network: terminals linked by catalogue lines.
+
+Every node starts labelled with itself. In each round, a link whose ends have different labels
+sends the smaller one to both ends and to both old labels; then each node takes the label of
+its label. When all links and labels agree, every component carries its smallest node. The
+count of rounds grows with the logarithm of the longest chain, whatever the order of the names
+along it. Each round is written to the session's work folder, so a lost executor costs one
+round at most.
 """
 
 from __future__ import annotations
@@ -16,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import checkpoint_root
-
-MAX_ROUNDS = 200
+from fleetpulse.session import work_table
 
 
 def terminal_links(catalog: DataFrame) -> DataFrame:
@@ -34,29 +29,27 @@ def terminals(catalog: DataFrame) -> DataFrame:
     return ends.filter(F.col("node").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node reachable from each node, itself included.
 
-    ``nodes`` has column ``node``; ``links`` has ``a, b`` in both directions.
+    ``nodes`` has column ``node``, each value once; ``links`` has ``a, b``, one direction is enough.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    links = links.checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = links.join(labels, links.b == labels.node) \
-            .select(links.a.alias("node"), labels.label)
-        spread = labels.unionByName(from_neighbours).groupBy("node") \
-            .agg(F.min("label").alias("label")).checkpoint()
-        x, y = spread.alias("x"), spread.alias("y")
-        jumped = x.join(y, F.col("x.label") == F.col("y.node")) \
-            .select(F.col("x.node"), F.least(F.col("x.label"), F.col("y.label")).alias("label"))
-        new_labels = jumped.checkpoint()
-        changed = new_labels.alias("n").join(labels.alias("o"), "node") \
-            .filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+    labels = work_table(nodes.select("node", F.col("node").alias("label")), "labels")
+    links = work_table(links.select("a", "b"), "links")
+    while True:
+        label_of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
+        uneven = (links.join(label_of("a"), "a").join(label_of("b"), "b").filter("label_a != label_b"))
+        sent = uneven.select(F.explode(F.array("a", "b", "label_a", "label_b")).alias("node"),
+                             F.least("label_a", "label_b").alias("label"))
+        old = labels.select("node", "label", F.col("label").alias("old"))
+        hooked = (old.unionByName(sent.withColumn("old", F.lit(None)))
+                  .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        hooked = work_table(hooked, "hooked")
+        above = hooked.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        moved = work_table(hooked.join(above, "label").select("node", F.col("above").alias("label"), "old"), "labels")
+        labels = moved.select("node", "label")
+        if moved.filter("label != old").isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def terminal_components(catalog: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; applied only to sessions built here.
 DEFAULT_CONF = {
@@ -65,3 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/fleetpulse-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new work folder and read it back, which cuts its lineage."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -53,6 +53,22 @@ def test_components_match_union_find(spark, seed):
     assert got == expected
 
 
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled", "smallest name at the far end"])
+def test_long_chain_is_one_component(spark, order):
+    names = list(range(301))
+    if order == "descending":
+        names.reverse()
+    elif order == "shuffled":
+        random.Random(5).shuffle(names)
+    elif order == "smallest name at the far end":
+        names = [0, *range(300, 0, -1)]
+    nodes = spark.createDataFrame([(n,) for n in names], "node long")
+    links = spark.createDataFrame(list(zip(names, names[1:])), "a long, b long")
+    got = graph.connected_components(nodes, links).collect()
+    assert sorted(r.node for r in got) == list(range(301))
+    assert {r.label for r in got} == {0}
+
+
 def test_approx_distinct_signs_within_five_percent(spark, tables):
     readings = read_table(spark, tables, "position_readings")
     exact = {(r.ano, r.mes, r.dia): r.n for r in readings.groupBy("ano", "mes", "dia")
