@@ -89,7 +89,8 @@ def loss_text(segments: Column) -> Column:
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The ``role, text`` of each turn, read back from the formatted text."""
     quoted = lambda mark: "\\Q" + mark + "\\E"
-    bodies = F.slice(F.split(formatted, quoted(template.turn)), 2, 2147483647)
+    parts = F.split(formatted, quoted(template.turn))
+    bodies = F.slice(parts, F.lit(2), F.size(parts) - 1)
 
     def turn(part):
         role_and_text = F.split(part, quoted(template.body))
