@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
         F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     members = (parts.join(sizes, "part").withColumn("block", block)
-               .join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep")
+               .join(texts.select(F.col("doc_id").alias("rep"), "text").hint("merge"), "rep")
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                        "rep", "copies", "block", "text")
