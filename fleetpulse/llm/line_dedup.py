@@ -157,7 +157,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias("gone_id")).agg(
         F.collect_set("line").alias("gone"))
     rows = docs.select(F.struct("*").alias("row"))
-    rows = rows.join(gone, F.col("row")[id_col] == F.col("gone_id"), "left")
+    rows = rows.join(gone.hint("merge"), F.col("row")[id_col] == F.col("gone_id"), "left")
     kept = F.filter(F.split(F.col("row")[text_col], "\n"), lambda line, i: ~F.array_contains("gone", i))
     rows = rows.withColumn("kept", F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")))
     rows = rows.where(F.col("kept").isNull() | F.col("kept").rlike(r"\S"))

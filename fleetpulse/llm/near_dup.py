@@ -198,4 +198,4 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str =
     """``docs`` with one document of each class, the one with the smallest id; rows of one id stay or go together."""
     gone = (near_duplicates(docs, threshold, id_col=id_col, text_col=text_col)
             .where("doc_id != class_id").select(F.col("doc_id").alias(id_col)))
-    return docs.join(gone, id_col, "left_anti")
+    return docs.join(gone.hint("merge"), id_col, "left_anti")
