@@ -30,6 +30,7 @@ from fleetpulse.llm.words import SHINGLE_WORDS, mix, pieces, shingle_hashes, wor
 RADIUS = 3
 BLOCKS = RADIUS + 1
 BLOCK_BITS = 64 // BLOCKS
+CHUNK = 4096  # words whose running sums fit a core's cache
 ITEMS_A_PASS = 20_000  # items that are sent to the executors at once; more take further passes
 WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 11, 16, 22, 32, 45, 64, 90, 128)
 
@@ -41,20 +42,22 @@ def clean_run(words: int, threshold: float, size: int = SHINGLE_WORDS) -> int:
     return -(-(shingles - missing) // (missing // size + 1)) + min(words, size) - 1
 
 
-def window_hashes(words: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` words from each ``begin``, in rising order: each bit by majority."""
-    result = np.zeros(len(begin), np.uint64)
-    chunk = 32_768
-    for low in range(0, len(words), chunk):
-        a, b = np.searchsorted(begin, [low, low + chunk])
-        if a < b:
-            part = mix(words[low:low + chunk + size])
-            bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1)
-            sums = np.zeros((len(part) + 1, 64), np.int32)
-            np.cumsum(bits, axis=0, out=sums[1:])
-            at = begin[a:b] - low
-            result[a:b] = np.packbits(sums[at + size] - sums[at] > size // 2, axis=1).view(np.uint64).ravel()
-    return result
+def window_hashes(words: np.ndarray, windows: list[tuple[int, np.ndarray]]) -> list[np.ndarray]:
+    """SimHash of the ``size`` words from each place of ``(size, places)``, places in rising order: each bit by majority."""
+    found = [np.zeros(len(places), np.uint64) for _, places in windows]
+    longest = max((size for size, _ in windows), default=0)
+    scrambled = mix(words).view(np.uint8).reshape(-1, 8)
+    sums = np.zeros((CHUNK + longest + 1, 64), np.uint16)  # differences stay right when sums wrap
+    for low in range(0, len(words), CHUNK):
+        part = scrambled[low:low + CHUNK + longest]
+        np.cumsum(np.unpackbits(part, axis=1), axis=0, dtype=np.uint16, out=sums[1:len(part) + 1])
+        for (size, places), result in zip(windows, found):
+            a, b = np.searchsorted(places, [low, low + CHUNK])
+            at = places[a:b] - low
+            ones = sums[at + size]
+            ones -= sums[at]
+            result[a:b] = np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
+    return found
 
 
 class ItemIndex:
@@ -79,7 +82,7 @@ class ItemIndex:
             offset = np.concatenate([np.arange(self.lengths[i] - size + 1) for i, _ in members])
             order = np.argsort(begins[item] + offset, kind="stable")
             item, offset = item[order], offset[order]
-            prints = window_hashes(words, begins[item] + offset, size)
+            prints, = window_hashes(words, [(size, begins[item] + offset)])
             tables = []
             for block in range(BLOCKS):
                 value = self.block(prints, block)
@@ -93,12 +96,14 @@ class ItemIndex:
 
     def hits(self, words: np.ndarray, begins: np.ndarray) -> set[tuple[int, int, int]]:
         """Text, item and the place where the item would start, for all windows within the radius."""
-        found = set()
-        for size, step, item, offset, prints, tables in self.groups:
+        found, windows, texts = set(), [], []
+        for size, step, *_ in self.groups:
             counts = np.maximum((np.diff(begins) - size) // step + 1, 0)
             text = np.repeat(np.arange(len(counts)), counts)
-            at = begins[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
-            seen = window_hashes(words, at, size)
+            texts.append(text)
+            windows.append((size, begins[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))))
+        for (_, _, item, offset, prints, tables), (_, at), text, seen in zip(
+                self.groups, windows, texts, window_hashes(words, windows)):
             for block, (order, first) in enumerate(tables):
                 value = self.block(seen, block)
                 some = np.flatnonzero(first[value + 1] > first[value])

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.words import SHINGLE_WORDS, mix, pieces, shingle_hashes, word_hashes
+from fleetpulse.llm.words import SHINGLE_WORDS, distinct, mix, pieces, shingle_hashes, word_hashes
 from fleetpulse.operators.graph import connected_components
 from fleetpulse.session import work_table
 
@@ -140,7 +140,7 @@ def compare_blocks(members: DataFrame, threshold: float, size: int) -> DataFrame
                     yield results(rows)
                     rows = []
                 if all(rep != r[1] for r in rows[-1:]):
-                    rows.append((key, rep, np.unique(values[begins[i]:begins[i + 1]]), copies, block))
+                    rows.append((key, rep, distinct(values[begins[i]:begins[i + 1]]), copies, block))
         if rows:
             yield results(rows)
 

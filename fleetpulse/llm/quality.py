@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.words import mix, text_pieces
+from fleetpulse.llm.words import distinct, mix, text_pieces
 
 BITS = 18
 MOST_RATED = 12_000
@@ -70,7 +70,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows.append(np.arange(n))
         level = np.minimum((share * 20).astype(np.int64), 10)
         slots.append(mix((level + 100 * (salt + 1)).astype(np.uint64)) >> np.uint64(64 - BITS))
-    keys = np.unique((np.concatenate(rows).astype(np.uint64) << ROW_BITS) | np.concatenate(slots))
+    keys = distinct((np.concatenate(rows).astype(np.uint64) << ROW_BITS) | np.concatenate(slots))
     return (keys & SLOT_MASK).astype(np.int32), np.searchsorted(keys >> ROW_BITS, np.arange(n + 1))
 
 

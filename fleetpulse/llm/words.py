@@ -43,6 +43,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in rising order."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def word_hashes(texts: pa.Array, keep_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of all texts, and where each text's words begin (one more entry at the end)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -56,7 +62,7 @@ def word_hashes(texts: pa.Array, keep_marks: bool = False) -> tuple[np.ndarray,
     known = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = pd.util.hash_array(known, categorize=False) if len(known) else np.zeros(0, np.uint64)
     codes = coded.indices.to_numpy()
-    real = np.array([w != "" for w in known], dtype=bool)[codes] if len(known) else np.zeros(0, bool)
+    real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[codes] if len(known) else np.zeros(0, bool)
     before = np.concatenate([[0], np.cumsum(real)])
     first = offsets[0] if len(offsets) else 0
     return hashes[codes[real]], before[offsets - first]
