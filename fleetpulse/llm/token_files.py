@@ -68,6 +68,7 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.letters = ByteLetters()
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.parted = all(whole(w) == self._letters_only(w) and whole(w + ".,") == whole(w) + whole(".,") for w in self.PROBES)
@@ -83,9 +84,13 @@ class WordEncoder:
     def _letters_only(self, word: str) -> list[int] | None:
         """Ids of a word of letters; None where case or composition needs the tokenizer's own rules."""
         low = word.lower()
-        if not low.isalpha() or "Σ" in word or not unicodedata.is_normalized("NFC", word):
+        if not low.isalpha():
             return None
-        return [token.id for token in self.tokenizer.model.tokenize(low if low.isascii() else low.translate(self.letters))]
+        if not low.isascii():
+            if "Σ" in word or not unicodedata.is_normalized("NFC", word):
+                return None
+            low = low.translate(self.letters)
+        return [token.id for token in self.model.tokenize(low)]
 
     def _encode_word(self, word: str) -> list[int]:
         ids = self._letters_only(word) if self.parted else None
@@ -136,6 +141,14 @@ class WordEncoder:
         return ids, np.concatenate([[0], ends])[lists.offsets.to_numpy()]
 
 
+def _ranks(members: np.ndarray, top: int) -> tuple[int, np.ndarray]:
+    """How many different members there are, and for every symbol its place among them from 1, or 0."""
+    used = np.flatnonzero(np.bincount(members, minlength=top))
+    ranks = np.zeros(top, np.int32)
+    ranks[used] = np.arange(1, len(used) + 1)
+    return len(used), ranks
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: symbols, where each document ends among them, and the pair behind each new symbol.
 
@@ -158,12 +171,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
         if not len(frequent):
             break
         chosen = np.sort(ordered[begin[frequent]])
-        left, right = np.zeros(top, bool), np.zeros(top, bool)
-        left[chosen >> 32], right[chosen & 0xFFFFFFFF] = True, True
-        maybe = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
-        rule = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[maybe]
-        at, rule = maybe[hit], rule[hit]
+        # Rule of each chosen pair, in a table over the symbols that occur on its left and right.
+        left, left_rank = _ranks(chosen >> 32, top)
+        right, right_rank = _ranks(chosen & 0xFFFFFFFF, top)
+        table = np.full((left + 1) * (right + 1), -1, np.int32)
+        table[left_rank[chosen >> 32] * (right + 1) + right_rank[chosen & 0xFFFFFFFF]] = np.arange(len(chosen))
+        rule = table[left_rank[symbols[:-1]] * (right + 1) + right_rank[symbols[1:]]]
+        at = np.flatnonzero((rule >= 0) & ~last[:-1])
+        rule = rule[at]
         # In a run of overlapping hits every other one is taken, from the left.
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         taken = (np.arange(len(at)) - run) % 2 == 0
@@ -181,16 +196,16 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
 
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids behind ``symbols``, and how many ids each symbol stands for."""
-    owner = np.arange(len(symbols))
-    symbols = symbols.astype(np.int64)
-    while (pair := symbols >= vocabulary).any():
-        width = 1 + pair
-        ends = np.cumsum(width)
-        wider = np.repeat(symbols, width)
-        parts = rules[symbols[pair] - vocabulary]
-        wider[ends[pair] - 2], wider[ends[pair] - 1] = parts[:, 0], parts[:, 1]
-        symbols, owner = wider, np.repeat(owner, width)
-    return symbols.astype(np.uint32), np.bincount(owner) if len(owner) else np.zeros(0, np.int64)
+    behind: list[list[int]] = []  # a rule uses earlier rules only
+    for pair in rules.tolist():
+        behind.append([i for part in pair for i in (behind[part - vocabulary] if part >= vocabulary else (part,))])
+    widths = np.concatenate([np.ones(vocabulary, np.int64), np.fromiter(map(len, behind), np.int64, len(behind))])
+    flat = np.concatenate([np.arange(vocabulary), np.fromiter(chain.from_iterable(behind), np.int64)]).astype(np.uint32)
+    begins = np.cumsum(widths) - widths
+    width = widths[symbols]
+    ends = np.cumsum(width)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.repeat(begins[symbols] - ends + width, width) + np.arange(total)], width
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2,
