@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from fleetpulse import schemas, sinks, sources
 from fleetpulse.functions import ingest_date_parts
 from fleetpulse.operators import bronze, gold, reports, silver
+from fleetpulse.session import work_table
 from fleetpulse.sources import scan_parquet, scan_partitioned
 
 log = logging.getLogger("fleetpulse.jobs")
@@ -40,7 +41,7 @@ def ingest_position_replies(spark: SparkSession, replies: DataFrame, bronze_path
     and in total, which are logged.
     """
     loadable = sources.position_reply_is_loadable(F.col("status"), F.col("body"))
-    flat = bronze.flatten_positions(sources.read_position_snapshots(replies), keep=("ingested_at",))
+    flat = work_table(bronze.flatten_positions(sources.read_position_snapshots(replies), keep=("ingested_at",)), "positions")
     sinks.append_by_ingest_date(bronze.bronze_positions(flat), bronze_path, single_file=False)
 
     # Per-poll bookkeeping: one small aggregate, one row per poll.
@@ -74,7 +75,7 @@ def ingest_line_replies(spark: SparkSession, replies: DataFrame, bronze_lines_pa
     Failed or unparseable replies are skipped and counted. Returns the
     record counts per zone plus a total row (zona NULL).
     """
-    parsed = sources.read_line_responses(replies)
+    parsed = work_table(sources.read_line_responses(replies), "lines")
     sinks.replace_zones(parsed, bronze_lines_path)
     if csv_destinations:
         sinks.export_zone_csv(parsed, list(csv_destinations))
@@ -147,6 +148,6 @@ def refresh_dashboard(spark: SparkSession, bronze_lines: DataFrame, url: str, ta
                       properties: dict[str, str] | None = None, view_name: str = "dashboard_view") -> DataFrame:
     """Rebuild the dashboard view, load it over JDBC, and register the loaded table as a view."""
     sinks.load_table_jdbc(reports.dashboard_view(bronze_lines), url, table, properties)
-    loaded = sinks.read_table_jdbc(spark, url, table, properties)
+    loaded = sinks.read_table_jdbc(spark, url, table, properties, split_by="total_ocorrencias")
     loaded.createOrReplaceTempView(view_name)
     return loaded

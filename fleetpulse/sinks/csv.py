@@ -20,6 +20,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 # When reading, only a missing field is NULL; a quoted empty field stays empty text.
@@ -42,23 +43,16 @@ def export_zone_csv(lines: DataFrame, destinations: list[str], by: str = "zona")
         per_zone.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(by).csv(dest)
 
 
-# Largest result written as a single file by one task.
-SINGLE_FILE_MAX_ROWS = 10_000_000
+def export_single_csv(spark: SparkSession, df: DataFrame, file_path: str) -> None:
+    """Write a result as exactly one CSV file with a header at ``file_path``.
 
-
-def export_single_csv(spark: SparkSession, df: DataFrame, file_path: str,
-                      max_rows: int = SINGLE_FILE_MAX_ROWS) -> None:
-    """Write a small result as exactly one CSV file with a header at ``file_path``.
-
-    The file is written by one task into a staging folder made for this
-    run and then renamed to its fixed name, replacing the previous export
-    in the same step; the staging folder is removed. A result over
-    ``max_rows`` is refused rather than funnelled through one task.
+    The result is computed in parallel; one task then streams its rows into
+    a staging folder made for this run. The file is renamed to its fixed
+    name, replacing the previous export in the same step, and the staging
+    folder is removed.
     """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"more than {max_rows} rows for a single-file export")
     staging = f"{file_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.options(**CSV_OPTIONS).csv(staging)
+    df.repartition(1).write.options(**CSV_OPTIONS).csv(staging)
     parts = [f for f in fs.list_files(spark, staging) if f.startswith("part-") and f.endswith(".csv")]
     if len(parts) != 1:
         raise OSError(f"expected one CSV part in {staging}, found {len(parts)}")

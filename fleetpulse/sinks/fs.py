@@ -29,6 +29,23 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder to a path where nothing is."""
+    fs, p, jvm = _fs_and_path(spark, src)
+    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def siblings(spark: SparkSession, path: str, mark: str) -> list[str]:
+    """What follows ``<path><mark>`` in the names of the folders beside ``path``."""
+    fs, p, _ = _fs_and_path(spark, path.rstrip("/"))
+    start = p.getName() + mark
+    if not fs.exists(p.getParent()):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p.getParent())]
+    return sorted(n[len(start):] for n in names if n.startswith(start))
+
+
 def publish_file(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` in one rename that replaces an earlier ``dst`` (atomic on HDFS)."""
     jvm = spark.sparkContext._jvm

@@ -3,12 +3,13 @@
 Bronze positions are append-only and partitioned by ingestion date
 (``ano=/mes=/dia=`` with unpadded values). Silver and gold are replaced
 wholesale. Zone-partitioned line hits are replaced zone by zone. Upserts
-and in-place compaction first write the complete new table to a staging
-folder, so a failure never leaves a half-written table behind.
+and in-place compaction build the complete new table beside the old one and
+swap the two by renaming; the next run finishes a swap that was cut short.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from fleetpulse import schemas
 from fleetpulse.operators.joins import broadcast_if_small
+from fleetpulse.session import work_table
 from fleetpulse.sinks import fs
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -33,33 +35,17 @@ def append_by_ingest_date(batch: DataFrame, path: str, single_file: bool = True)
     A poll is small, so by default each date it touches gets exactly one
     new file; pass ``single_file=False`` for large backfills.
     """
-    rows = batch.coalesce(1) if single_file else batch
+    rows = batch.repartition(1) if single_file else batch  # the batch itself is computed in parallel
     rows.write.mode("append").partitionBy(*schemas.DATE_PARTITIONS).parquet(path)
 
 
-def partition_keys(spark: SparkSession, n: int) -> DataFrame:
-    """``(slot, key)`` for slots 0..n-1, where ``repartition(n, key)`` sends ``key`` to partition ``slot``.
-
-    Spark places a row in shuffle partition ``pmod(hash(key), n)``; this
-    searches small integers for one key per partition, on the cluster.
-    """
-    width = 64
-    while True:
-        keys = spark.range(0, n * width).select(
-            F.pmod(F.hash("id"), F.lit(n)).alias("slot"), F.col("id").alias("key")) \
-            .groupBy("slot").agg(F.min("key").alias("key"))
-        if keys.count() == n:
-            return keys
-        width *= 4
-
-
 def append_polls(spark: SparkSession, polls: DataFrame, path: str, poll: str = "ingested_at",
                  poll_times: DataFrame | None = None) -> None:
     """Append many polls in one job, each poll as exactly one new file under its date folder.
 
-    Polls are numbered in time order; each gets a shuffle key that lands
-    on its own partition, so one task writes each poll's file and the
-    polls are written in parallel. The ``poll`` column is not stored.
+    Polls are numbered in time order and each goes to the partition of its
+    number, so one task writes each poll's file and the polls are written
+    in parallel. The ``poll`` column is not stored.
     ``poll_times`` (a frame with the ``poll`` column) lists the polls when
     they are cheaper to get elsewhere than from ``polls`` itself; polls
     without rows write nothing.
@@ -68,10 +54,9 @@ def append_polls(spark: SparkSession, polls: DataFrame, path: str, poll: str = "
     n = order.count()
     if n == 0:
         return
-    ranked = order.select(poll, (F.row_number().over(Window.orderBy(poll)) - 1).alias("slot"))
-    slots = broadcast_if_small(ranked.join(partition_keys(spark, n), "slot").select(poll, "key"))
-    keyed = polls.join(slots, poll).repartition(n, "key").drop("key", poll)
-    keyed.write.mode("append").partitionBy(*schemas.DATE_PARTITIONS).parquet(path)
+    slots = broadcast_if_small(order.select(poll, (F.row_number().over(Window.orderBy(poll)) - 1).alias("slot")))
+    placed = polls.join(slots, poll).repartitionById(n, "slot").drop("slot", poll)
+    placed.write.mode("append").partitionBy(*schemas.DATE_PARTITIONS).parquet(path)
 
 
 def _date_folder(path: str, ano: int, mes: int, dia: int) -> str:
@@ -121,38 +106,46 @@ def overwrite_table(df: DataFrame, path: str, compression: str = "snappy") -> No
     df.write.mode("overwrite").option("compression", compression).options(**NO_SUCCESS_MARKER).parquet(path)
 
 
-def _staging(path: str) -> str:
-    return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+# Tables that this process has put in place itself; only their old versions are removed.
+_placed: set[str] = set()
 
 
-def _replace_from_staging(spark: SparkSession, staged: str, path: str, schema: StructType,
-                          partition_by: tuple[str, ...] = (), one_file_per_partition: bool = False) -> None:
-    """Copy a complete staged table over ``path``, then drop the staging folder made by this run."""
-    new = spark.read.schema(schema).parquet(staged)
-    if one_file_per_partition:
-        new = new.repartition(*partition_by) if partition_by else new.coalesce(1)
-    writer = new.write.mode("overwrite").options(**NO_SUCCESS_MARKER)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.parquet(path)
-    except Exception as exc:
-        raise RuntimeError(f"replacing {path} failed; the complete new table is kept at {staged}") from exc
-    fs.remove_own(spark, staged)
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Put the new table in place if an earlier run stopped between the two renames of a swap."""
+    path = path.rstrip("/")
+    if not fs.exists(spark, path):
+        complete = set(fs.siblings(spark, path, ".new-")) & set(fs.siblings(spark, path, ".previous-"))
+        if complete:
+            fs.rename(spark, f"{path}.new-{max(complete)}", path)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df``, which may read the table at ``path``, as the new version of that table.
+
+    The new version is complete before the old one moves aside, to
+    ``<path>.previous-<run>``. That folder is removed only if this process
+    wrote it; an older one stays for whoever keeps the storage tidy.
+    """
+    path = path.rstrip("/")
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    df.write.options(**NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(f"{path}.new-{run}")
+    replaces = fs.exists(spark, path)
+    if replaces:
+        fs.rename(spark, path, f"{path}.previous-{run}")
+    fs.rename(spark, f"{path}.new-{run}", path)
+    if replaces and path in _placed:
+        fs.remove_own(spark, f"{path}.previous-{run}")
+    _placed.add(path)
 
 
 def compact_partitions(spark: SparkSession, path: str, schema: StructType,
                        columns: tuple[str, ...] = tuple(schemas.DATE_PARTITIONS)) -> None:
     """Rewrite a partitioned table so each partition holds exactly one data file, rows unchanged.
 
-    Rows are shuffled by the partition columns so one task writes each
-    partition's file. The compacted copy is complete in a staging folder
-    before the table is replaced, so nothing is lost if a job fails.
+    Rows are shuffled once, by the partition columns, so one task writes each partition's file.
     """
-    staged = _staging(path)
-    current = spark.read.schema(schema).parquet(path)
-    current.repartition(*columns).write.options(**NO_SUCCESS_MARKER).partitionBy(*columns).parquet(staged)
-    _replace_from_staging(spark, staged, path, schema, columns, one_file_per_partition=True)
+    finish_swap(spark, path)
+    replace_table(spark, spark.read.schema(schema).parquet(path).repartition(*columns), path, columns)
 
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
@@ -165,14 +158,16 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: list[s
     descending with NULL lowest) only when it ranks strictly first, so a
     full tie keeps the target and applying a source twice changes nothing.
     A missing table becomes the source. A source with a repeated key is
-    rejected before anything is written.
+    rejected before anything is written. The source is computed once.
     """
+    source = work_table(source, "merge-source")
+    finish_swap(spark, path)
     dupes = source.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
     if dupes:
         raise DuplicateKeyError(f"merge source repeats a key of {keys}")
     schema = source.schema
     if not fs.exists(spark, path):
-        source.write.options(**NO_SUCCESS_MARKER).parquet(path)
+        replace_table(spark, source, path)
         return
     target = spark.read.schema(schema).parquet(path)
     if newer_by is None:
@@ -188,6 +183,4 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: list[s
             [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys], "full")
         merged = joined.select(*[F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
                                  for c in schema.fieldNames()])
-    staged = _staging(path)
-    merged.write.options(**NO_SUCCESS_MARKER).parquet(staged)
-    _replace_from_staging(spark, staged, path, schema)
+    replace_table(spark, merged, path)

@@ -123,9 +123,22 @@ def test_export_single_csv_round_trip(spark):
     assert [r.a for r in sinks.read_csv(spark, target, df.schema).collect()] == ["new"]
 
 
-def test_export_single_csv_refuses_large_results(spark):
-    with pytest.raises(ValueError):
-        sinks.export_single_csv(spark, spark.range(11), fresh() + "/x.csv", max_rows=10)
+def test_csv_keeps_microseconds(spark):
+    rows = [(1, dt.datetime(2026, 3, 8, 1, 2, 3, 456789, tzinfo=UTC)), (2, dt.datetime(2026, 3, 8, tzinfo=UTC)), (3, None)]
+    df = spark.createDataFrame(rows, "k INT, t TIMESTAMP")
+    target = fresh() + "/times.csv"
+    sinks.export_single_csv(spark, df, target)
+    back = sinks.read_csv(spark, target, df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_single_file_writers_compute_their_input_in_parallel(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", lambda writer, path: plans.append(
+        writer._df._jdf.queryExecution().executedPlan().toString()))
+    readings = spark.range(0, 100, 1, 4).selectExpr("1 ano", "1 mes", "1 dia", "id")
+    sinks.append_by_ingest_date(readings.filter("id > 3"), fresh())
+    assert "Exchange SinglePartition" in plans[0] or "Exchange RoundRobinPartitioning(1)" in plans[0]
 
 
 def test_export_zone_csv_one_file_per_zone(spark):
@@ -186,15 +199,39 @@ def test_upsert_creates_missing_table_and_rejects_repeated_keys(spark):
     assert _read(spark, path) == [("a", 1, "x")]
 
 
+@pytest.mark.parametrize("failing", [1, 2])
+def test_upsert_survives_a_failed_swap(spark, monkeypatch, failing):
+    """The run stops at the first or second rename; the next run finds every old and new row."""
+    path = fresh() + "/gold"
+    spark.createDataFrame([("a", _t(1), "a0"), ("b", _t(1), "b0")], SCHEMA).write.parquet(path)
+    calls, rename = [], sinks.fs.rename
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == failing:
+            raise OSError("stopped for the test")
+        rename(*args)
+
+    source = spark.createDataFrame([("b", _t(2), "b1"), ("c", _t(2), "c1")], SCHEMA)
+    monkeypatch.setattr(sinks.fs, "rename", stopping)
+    with pytest.raises(OSError):
+        sinks.upsert_table(spark, source, path, ["k"])
+    monkeypatch.setattr(sinks.fs, "rename", rename)
+    sinks.upsert_table(spark, source, path, ["k"])
+    assert _read(spark, path) == [("a", 1, "a0"), ("b", 2, "b1"), ("c", 2, "c1")]
+
+
 def test_jdbc_round_trip_replaces_content(spark):
     url = f"jdbc:derby:memory:fleetpulse_test_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = [line("A", 1), line("A", 1), ("B", None, None, " x ", None, None, "ação", None)]
+    rows = [line("A", 1), line("A", 1), line("C", 90), ("B", None, None, " x ", None, None, "ação", None)]
     sinks.load_table_jdbc(spark.createDataFrame([line("old", 9)], schemas.BRONZE_LINES), url, "linhas", props)
     sinks.load_table_jdbc(spark.createDataFrame(rows, schemas.BRONZE_LINES), url, "linhas", props)
-    back = sinks.read_table_jdbc(spark, url, "linhas", props)
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
-    assert back.schema.simpleString() == schemas.BRONZE_LINES.simpleString()
+    for split_by, partitions in ((None, 1), ("cl", 8)):
+        back = sinks.read_table_jdbc(spark, url, "linhas", props, split_by=split_by)
+        assert back.rdd.getNumPartitions() == partitions
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+        assert back.schema.simpleString() == schemas.BRONZE_LINES.simpleString()
 
 
 def test_stale_partition_is_gone_after_full_refresh(spark):
