@@ -152,7 +152,7 @@ def gold_store_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def reading_gaps_per_line(spark: SparkSession, tables: str) -> DataFrame:
     """Per sign, direction and ingestion date: polls with readings and the longest run without."""
-    return activity.reading_gaps_per_line(_readings(spark, tables))
+    return activity.reading_gaps_per_line(read_table(spark, tables, "line_catalog"), _readings(spark, tables))
 
 
 def zone_coverage_by_hour(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,23 +166,27 @@ def late_reading_share_by_line(spark: SparkSession, tables: str) -> DataFrame:
 
 
 ZONE_DAILY_ACTIVITY_SQL = f"""
-WITH r AS (SELECT codigo_linha, CAST(timezone('UTC', t) AS DATE) AS dia_leitura
-           FROM (SELECT codigo_linha, {PARSED_TIME_SQL} AS t FROM position_readings) x
-           WHERE codigo_linha IS NOT NULL AND t IS NOT NULL),
+WITH every_day AS (SELECT codigo_linha, CAST(timezone('UTC', t) AS DATE) AS dia_leitura
+                   FROM (SELECT codigo_linha, {PARSED_TIME_SQL} AS t FROM position_readings) x WHERE t IS NOT NULL),
+r AS (SELECT * FROM every_day WHERE codigo_linha IS NOT NULL),
 z AS (SELECT DISTINCT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS codigo_linha, zona
       FROM line_search_hits WHERE zona IS NOT NULL)
-SELECT zona, dia_leitura, count(*) AS readings, count(DISTINCT r.codigo_linha) AS active_signs
-FROM r JOIN z ON r.codigo_linha = z.codigo_linha GROUP BY zona, dia_leitura
+SELECT s.zona, s.dia_leitura, count(r.codigo_linha) AS readings, count(DISTINCT r.codigo_linha) AS active_signs
+FROM (SELECT DISTINCT zona, CAST(d AS DATE) AS dia_leitura FROM z,
+        (SELECT unnest(generate_series(min(dia_leitura), max(dia_leitura), INTERVAL 1 DAY)) AS d FROM every_day)) s
+JOIN z USING (zona) LEFT JOIN r ON r.codigo_linha = z.codigo_linha AND r.dia_leitura = s.dia_leitura
+GROUP BY s.zona, s.dia_leitura
 """
 
 LINE_DIRECTION_BALANCE_SQL = """
-WITH s AS (SELECT DISTINCT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS LetreiroCompleto FROM line_catalog)
-SELECT LetreiroCompleto,
-       CAST(count(CASE WHEN r.sentido = 1 THEN 1 END) AS BIGINT) AS ida_readings,
-       CAST(count(CASE WHEN r.codigo_linha IS NOT NULL AND r.sentido IS DISTINCT FROM 1 THEN 1 END) AS BIGINT)
-         AS volta_readings
+WITH s AS (SELECT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS LetreiroCompleto,
+                  count(*) FILTER (sl = 1) > 0 AS ida_in_catalog, count(*) FILTER (sl = 2) > 0 AS volta_in_catalog
+           FROM line_catalog GROUP BY 1)
+SELECT LetreiroCompleto, ida_in_catalog, volta_in_catalog,
+       count(*) FILTER (r.sentido = 1) AS ida_readings, count(*) FILTER (r.sentido = 2) AS volta_readings,
+       count(r.codigo_linha) FILTER (r.sentido IS NULL OR r.sentido NOT IN (1, 2)) AS other_readings
 FROM s LEFT JOIN position_readings r ON r.codigo_linha = s.LetreiroCompleto
-GROUP BY LetreiroCompleto
+GROUP BY ALL
 """
 
 GOLD_STORE_AUDIT_SQL = """
@@ -210,11 +214,18 @@ steps AS (
   SELECT s.*, b.first_poll, b.last_poll,
          coalesce(lag(poll) OVER (PARTITION BY codigo_linha, sentido, s.ano, s.mes, s.dia ORDER BY poll),
                   b.first_poll - 600) AS prev
-  FROM seen s JOIN bounds b USING (ano, mes, dia))
-SELECT codigo_linha, sentido, ano, mes, dia, count(*) AS polls_seen,
-       CAST(greatest(max((poll - prev) // 600 - 1), (max(last_poll) - max(poll)) // 600) AS BIGINT)
+  FROM seen s JOIN bounds b USING (ano, mes, dia)),
+lines AS (
+  SELECT codigo_linha, sentido FROM seen UNION
+  SELECT concat_ws('-', lt, CAST(tl AS VARCHAR)), CASE WHEN sl = 1 THEN 'Ida' ELSE 'Volta' END FROM line_catalog)
+SELECT l.codigo_linha, l.sentido, b.ano, b.mes, b.dia, count(poll) AS polls_seen,
+       CAST(CASE WHEN count(poll) = 0 THEN (b.last_poll - b.first_poll) // 600 + 1
+                 ELSE greatest(max((poll - prev) // 600 - 1), (b.last_poll - max(poll)) // 600) END AS BIGINT)
          AS longest_gap_polls
-FROM steps GROUP BY codigo_linha, sentido, ano, mes, dia
+FROM lines l CROSS JOIN bounds b
+LEFT JOIN steps s ON s.codigo_linha = l.codigo_linha AND s.sentido = l.sentido
+                 AND s.ano = b.ano AND s.mes = b.mes AND s.dia = b.dia
+GROUP BY l.codigo_linha, l.sentido, b.ano, b.mes, b.dia, b.first_poll, b.last_poll
 """
 
 ZONE_COVERAGE_BY_HOUR_SQL = f"""
@@ -225,8 +236,10 @@ z AS (SELECT DISTINCT concat_ws('-', lt, CAST(tl AS VARCHAR)) AS codigo_linha, z
       FROM line_search_hits WHERE zona IS NOT NULL),
 zs AS (SELECT zona, count(*) AS zone_lines FROM z GROUP BY zona),
 r AS (SELECT zona, hora, count(*) AS reporting_lines FROM sh JOIN z USING (codigo_linha) GROUP BY ALL)
-SELECT zona, hora, zone_lines, reporting_lines, reporting_lines / zone_lines AS share
-FROM r JOIN zs USING (zona)
+SELECT zs.zona, h.hora, zone_lines, coalesce(reporting_lines, 0) AS reporting_lines,
+       coalesce(reporting_lines, 0) / zone_lines AS share
+FROM zs CROSS JOIN (SELECT CAST(unnest(range(24)) AS INTEGER) AS hora) h
+LEFT JOIN r ON r.zona = zs.zona AND r.hora = h.hora
 """
 
 LATE_READING_SHARE_BY_LINE_SQL = f"""
