@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from fleetpulse.plans import decoding, ingest, monitoring, network, refresh
+from fleetpulse.plans import decoding, ingest, monitoring, network, refresh, vehicles
 
-PLAN_MODULES = (decoding, network, monitoring, ingest, refresh)
+PLAN_MODULES = (decoding, network, monitoring, ingest, refresh, vehicles)
 
 
 def available_plans() -> dict:

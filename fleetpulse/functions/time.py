@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions._cols import as_col
 
-# The only accepted shape of a reading time, and the parser pattern for it.
-READING_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-READING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
+# The only accepted shape of a reading time.
+READING_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Portuguese weekday names, Sunday to Saturday. A missing time falls back to
 # the last one, as the reports always did.
@@ -32,11 +31,11 @@ _SECONDS_PER_DAY = 86400
 def parse_update_time(text: Column | str) -> Column:
     """Reading time text as a UTC instant; NULL unless exactly ``yyyy-MM-ddTHH:mm:ssZ``.
 
-    The shape check rejects what the lenient parser would accept
-    (lowercase ``t``/``z``); the parser rejects impossible dates and times.
+    The shape check rejects what the cast would accept (fractions, offsets,
+    bare dates); the cast rejects impossible dates and times.
     """
     c = as_col(text)
-    return F.when(c.rlike(READING_TIME_SHAPE), F.try_to_timestamp(c, F.lit(READING_TIME_FORMAT)))
+    return F.when(c.rlike(READING_TIME_SHAPE), c.try_cast("timestamp"))
 
 
 def _epoch_seconds(ts: Column | str) -> Column:

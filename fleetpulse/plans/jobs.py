@@ -1,6 +1,7 @@
 """The scheduled jobs of the pipeline, each reading and writing explicit paths.
 
 * position ingest: captured position replies -> bronze positions (append)
+* day backfill: one day of bronze positions rebuilt from its captured replies
 * line ingest: captured line-search replies -> bronze lines (zone refresh) + CSV per zone
 * silver refreshes: bronze -> silver positions / silver lines (full overwrite)
 * gold refresh: silver -> gold latest position (overwrite) + one CSV file
@@ -66,6 +67,20 @@ def ingest_position_replies(spark: SparkSession, replies: DataFrame, bronze_path
     return counts
 
 
+def backfill_bronze_day(replies: DataFrame, bronze_path: str, day: dt.date) -> None:
+    """Replace the bronze positions of one UTC ingestion date by those in its captured replies.
+
+    A reply captured twice in one poll counts once. Other dates aren't touched, and the date keeps
+    its old rows until the new ones are complete, or for good if the replies hold none; so the
+    job can be run again at any time. Bronze keeps the poll time as ``ingested_at``.
+    """
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    of_day = replies.filter((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + dt.timedelta(1))))
+    once = of_day.dropDuplicates(["ingested_at", "status", "body"])
+    flat = bronze.flatten_positions(sources.read_position_snapshots(once), keep=("ingested_at",))
+    sinks.overwrite_partitions(bronze.bronze_positions(flat, keep_poll=True), bronze_path)
+
+
 def ingest_line_replies(spark: SparkSession, replies: DataFrame, bronze_lines_path: str,
                         csv_destinations: tuple[str, ...] | list[str] = (),
                         quarantine_path: str | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import bronze, graph, quality, reports
+from fleetpulse.operators import bronze, catalog, graph, quality, reports
 from fleetpulse.sources import read_table
 
 
@@ -58,6 +60,16 @@ def search_lines_by_zone(spark: SparkSession, tables: str) -> DataFrame:
                                        read_table(spark, tables, "zone_terms"))
 
 
+def line_history(spark: SparkSession, tables: str, loaded_at: dt.datetime | str | None = None) -> DataFrame:
+    """Each version of each line with the period it held, up to the catalogue loaded at ``loaded_at``."""
+    return catalog.line_history(_hits(spark, tables), read_table(spark, tables, "line_catalog"), loaded_at)
+
+
+def terminal_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """Each terminal once, whatever its spellings, with the number of lines that serve it."""
+    return catalog.terminal_directory(read_table(spark, tables, "line_catalog"))
+
+
 def join_on_line_number(spark: SparkSession, tables: str) -> DataFrame:
     """Readings joined to line hits on the bare sign number, with terminals and a coordinate label."""
     return reports.join_on_line_number(read_table(spark, tables, "position_readings"), _hits(spark, tables))
@@ -221,3 +233,25 @@ reach(node, other) AS (
 comp AS (SELECT node, min(other) AS componente FROM reach GROUP BY node)
 SELECT node AS terminal, componente, count(*) OVER (PARTITION BY componente) AS tamanho FROM comp
 """
+
+# The load time is 2026-03-09 06:00 UTC.
+LINE_HISTORY_SQL = """
+WITH known AS (
+  SELECT cl, fetched_at AS seen_at, lc, lt, sl, tl, tp, ts FROM line_search_hits
+  WHERE cl IS NOT NULL AND fetched_at < TIMESTAMPTZ '2026-03-09 06:00:00+00'
+  UNION ALL
+  SELECT cl, TIMESTAMPTZ '2026-03-09 06:00:00+00', lc, lt, sl, tl, tp, ts FROM line_catalog WHERE cl IS NOT NULL),
+states AS (
+  SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY cl, seen_at ORDER BY
+    lt NULLS LAST, tl NULLS LAST, sl NULLS LAST, tp NULLS LAST, ts NULLS LAST, lc NULLS LAST) = 1),
+versions AS (
+  SELECT * FROM states WINDOW v AS (PARTITION BY cl ORDER BY seen_at)
+  QUALIFY lag(seen_at) OVER v IS NULL OR lag(lc) OVER v IS DISTINCT FROM lc OR lag(lt) OVER v IS DISTINCT FROM lt
+    OR lag(sl) OVER v IS DISTINCT FROM sl OR lag(tl) OVER v IS DISTINCT FROM tl
+    OR lag(tp) OVER v IS DISTINCT FROM tp OR lag(ts) OVER v IS DISTINCT FROM ts)
+SELECT cl, seen_at AS valid_from,
+       coalesce(lead(seen_at) OVER (PARTITION BY cl ORDER BY seen_at),
+                CASE WHEN cl NOT IN (SELECT cl FROM line_catalog WHERE cl IS NOT NULL)
+                     THEN TIMESTAMPTZ '2026-03-09 06:00:00+00' END) AS valid_to, lc, lt, sl, tl, tp, ts
+FROM versions
+"""

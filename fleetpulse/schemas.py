@@ -74,6 +74,10 @@ POSITION_READINGS = _schema(
     f"{BRONZE_POSITION_FIELDS_DDL}, ano INT, mes INT, dia INT, ingested_at TIMESTAMP")
 DATE_PARTITIONS = ["ano", "mes", "dia"]
 
+# Bronze positions of the loader that also keeps the vehicle's id.
+VEHICLE_READINGS = _schema(
+    f"prefixo BIGINT, {BRONZE_POSITION_FIELDS_DDL}, ano INT, mes INT, dia INT, ingested_at TIMESTAMP")
+
 # Silver tables.
 SILVER_POSITIONS = _schema(
     "codigo_linha STRING, sentido STRING, latitude DOUBLE, longitude DOUBLE, "
@@ -109,5 +113,6 @@ TABLES = {
     "line_responses": LINE_RESPONSES,
     "position_responses": POSITION_RESPONSES,
     "position_readings": POSITION_READINGS,
+    "vehicle_readings": VEHICLE_READINGS,
     "latest_position_store": GOLD_LATEST_POSITION,
 }

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from conftest import assert_same_rows, duck
-from fleetpulse.plans import decoding, monitoring, network
+from fleetpulse.plans import decoding, monitoring, network, vehicles
 
 LOAD_TIME = dt.datetime(2026, 3, 9, 6, 0, tzinfo=dt.timezone.utc)
 TERMINAL = "TERM. PRAÇA IMPERIAL"
@@ -47,6 +47,9 @@ CASES = {
     "unmatched_position_signs": (network.unmatched_position_signs, network.UNMATCHED_POSITION_SIGNS_SQL),
     "terminal_transfer_components": (network.terminal_transfer_components,
                                      network.TERMINAL_TRANSFER_COMPONENTS_SQL),
+    "line_history": (lambda s, t: network.line_history(s, t, LOAD_TIME), network.LINE_HISTORY_SQL),
+    "line_headways": (vehicles.line_headways, vehicles.LINE_HEADWAYS_SQL),
+    "line_itineraries": (vehicles.line_itineraries, vehicles.LINE_ITINERARIES_SQL),
     "daily_active_lines": (monitoring.daily_active_lines, monitoring.DAILY_ACTIVE_LINES_SQL),
     "readings_by_weekday_period": (monitoring.readings_by_weekday_period,
                                    monitoring.READINGS_BY_WEEKDAY_PERIOD_SQL),
