@@ -11,6 +11,8 @@ punctuation and capitals.
 
 Defined cases: a null text counts as empty and gets the score of the empty text; ratings
 without a document, a grade or an id are not learnt from; repeated rows get equal results.
+Without any rating to learn from, a model has no thresholds: its results are NULL, and it
+rejects no document.
 """
 
 from __future__ import annotations
@@ -143,7 +145,7 @@ def fit(docs: DataFrame, ratings: DataFrame, most_rated: int = MOST_RATED,
     schema = f"doc_id {joined.schema['doc_id'].dataType.simpleString()}, grade int, slots binary"
     rows = joined.mapInArrow(features, schema).toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     if not rows.num_rows:
-        raise ValueError("no rated document to learn from")
+        return OrdinalModel(np.zeros(1 << BITS, np.float32), np.zeros(0))
     packed = rows["slots"].to_pylist()
     begins = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int64)
     return train(np.frombuffer(b"".join(packed), np.int32), begins, rows["grade"].to_numpy().astype(np.int64))
@@ -155,6 +157,8 @@ def grade_text(model: OrdinalModel, wanted: int, text: Column) -> Column:
 
     @F.arrow_udf("expected_grade double, tail_probability double")
     def grade(texts: pa.Array) -> pa.Array:
+        if not len(model.thresholds):
+            return pa.nulls(len(texts), kind)
         parts = []
         for start, length in text_pieces(texts):
             score = _scores(model.weights, *text_features(texts.slice(start, length)))
@@ -166,6 +170,11 @@ def grade_text(model: OrdinalModel, wanted: int, text: Column) -> Column:
     return grade(text)
 
 
+def is_kept(tail_probability: Column, least: float = 0.5) -> Column:
+    """Whether a chance is high enough; true if it isn't known."""
+    return F.coalesce(tail_probability >= least, F.lit(True))
+
+
 def keep_graded(docs: DataFrame, model: OrdinalModel, wanted: int, least: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` whose chance of a grade of ``wanted`` or more is at least ``least``."""
-    return docs.where(grade_text(model, wanted, F.col(text_col))["tail_probability"] >= least)
+    return docs.where(is_kept(grade_text(model, wanted, F.col(text_col))["tail_probability"], least))

@@ -70,7 +70,8 @@ def quality_grades(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables)
     model = quality.fit(docs, ratings(spark, tables))
     graded = docs.select("doc_id", quality.grade_text(model, GOOD, F.col("text")).alias("g"))
-    return graded.select("doc_id", "g.expected_grade", "g.tail_probability", (F.col("g.tail_probability") >= 0.5).alias("kept"))
+    return graded.select("doc_id", "g.expected_grade", "g.tail_probability",
+                         quality.is_kept(F.col("g.tail_probability")).alias("kept"))
 
 
 def token_ids(spark: SparkSession, tables: str) -> DataFrame:

@@ -113,5 +113,10 @@ def test_quality_model_ranks_held_out_texts(spark):
     mean = [np.mean([got[i].expected_grade for i, _, g in rows[600:] if g == grade]) for grade in range(3)]
     assert mean == sorted(mean)
     assert got[1000] == got[1001]
-    with pytest.raises(ValueError):
-        quality.fit(docs, rated.limit(0))
+
+
+def test_a_model_without_ratings_rejects_nothing(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    model = quality.fit(docs, spark.createDataFrame([], "doc_id long, grade int"))
+    assert quality.keep_graded(docs, model, 2).count() == 2
+    assert docs.select(quality.grade_text(model, 2, F.col("text"))["tail_probability"]).distinct().collect() == [(None,)]
