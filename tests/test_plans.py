@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from fleetpulse.plans import decoding, monitoring, network
+from fleetpulse.plans import decoding, monitoring, network, vehicles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -19,7 +19,8 @@ ALL_PLANS = [
     network.silent_lines, network.unmatched_position_signs, network.line_catalog_changes,
     network.zone_overlap_lines, monitoring.bronze_quality_profile, monitoring.dedupe_readings,
     monitoring.reading_lag_quantiles, monitoring.approx_distinct_signs_per_day,
-    monitoring.poll_completeness, monitoring.daily_active_lines,
+    monitoring.poll_completeness, monitoring.daily_active_lines, vehicles.line_headways,
+    vehicles.line_speed_by_hour, vehicles.line_itineraries,
 ]
 
 
@@ -51,3 +52,9 @@ def test_reading_aggregates_combine_before_the_shuffle(spark, tables):
                  decoding.latest_per_key):
         text = plan_text(plan(spark, tables))
         assert "partial_" in text, plan.__name__
+
+
+def test_trips_shuffle_and_sort_the_readings_once(spark, tables):
+    text = plan_text(vehicles.vehicle_trips(spark, tables))
+    tree = text.split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and tree.count("Sort (") == 1
