@@ -8,9 +8,10 @@ bitmap of their clusters and bitmaps of their sources; the search goes on from o
 room to the next larger one until a bin fits. Bitmap slots are hashed: two clusters may share
 one, which can only keep documents apart.
 
-Documents are dealt over tasks by a hash of their id, and each task packs its own in lots of
-``LOT`` pieces, so no source or cluster gathers in one task. Texts don't move: a bin lists
-which characters of which documents it holds.
+Pieces are dealt by hash into lots of about ``LOT``, each packed by itself. So every lot has
+pieces of all sizes, short ones fill the gaps that long ones leave at any size of the corpus,
+and no source or cluster gathers in one task. Texts don't move: a bin lists which characters
+of which documents it holds.
 
 Defined cases: null and empty texts take no room and are in no bin; a null source or cluster
 never conflicts; repeated rows are packed each; ties go by id. Only the named columns are read.
@@ -20,11 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.session import work_table
+
 CAPACITY = 16_384
 SOURCE_LIMIT = 4
 LOT = 50_000
@@ -95,8 +99,12 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
                        slot(text if cluster is None else cluster).alias("cluster")).where("size > 0")
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(capacity))
     rows = (rows.withColumn("start", F.explode(starts))
-            .withColumn("size", F.least(F.lit(capacity), F.col("size") - F.col("start")))
-            .repartition(F.xxhash64("doc_id", "start")).sortWithinPartitions(F.desc("size"), "cluster", "source", "doc_id", "start"))
+            .withColumn("size", F.least(F.lit(capacity), F.col("size") - F.col("start"))))
+    rows = work_table(rows, "pieces")
+    lots = max(-(-rows.count() // LOT), 1)
+    tasks = min(lots, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = (rows.withColumn("lot", F.pmod(F.xxhash64("doc_id", "start", "size", "cluster"), F.lit(lots)).cast("int"))
+            .repartitionById(tasks, F.pmod("lot", F.lit(tasks))).sortWithinPartitions("lot", F.desc("size"), "cluster", "source", "doc_id", "start"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +129,14 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) >= LOT:
-                done = packed(pa.Table.from_batches(held))
-                made, held = made + done.num_rows, []
-                yield done
+            lot = batch.column("lot").to_numpy()
+            starts = np.flatnonzero(np.diff(lot, prepend=-1))
+            for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(lot)]):
+                if held and held[-1].column("lot")[0].as_py() != lot[start]:
+                    done = packed(pa.Table.from_batches(held))
+                    made, held = made + done.num_rows, []
+                    yield done
+                held.append(batch.slice(start, stop - start))
         if held:
             yield packed(pa.Table.from_batches(held))
 

@@ -36,6 +36,19 @@ def test_packing_places_every_character_once_without_conflicts(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_short_pieces_fill_the_gaps_of_long_ones_in_every_lot(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LOT", 200)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        docs = spark.createDataFrame([(i, f"{i:04}".ljust(30 if i % 2 else 70, "x"), None) for i in range(6000)],
+                                     "doc_id long, text string, source string")
+        bins = packing.pack(docs, capacity=100).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sum(b.used for b in bins) == 300_000
+    assert len(bins) < 3300  # 3000 at best
+
+
 def test_packing_takes_the_tightest_bin():
     bins = packing.OpenBins(100)
     for piece, size in enumerate([70, 60, 30, 40]):
