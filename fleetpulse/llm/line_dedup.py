@@ -129,7 +129,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             slot = _bit_slot(lines.halves())
             chosen = np.flatnonzero(((marked[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).any(axis=1))
             full = mix(lines.run(lines.begin, lines.end))
-            chosen = chosen[np.sort(np.unique(full[chosen], return_index=True)[1])]  # of equal lines here the first
+            document = pc.rank(batch.column("doc_id"), tiebreaker="min").to_numpy()[lines.row[chosen]]
+            chosen = chosen[np.lexsort((lines.number[chosen], document))]
+            chosen = np.sort(chosen[np.unique(full[chosen], return_index=True)[1]])  # of equal lines here the earliest
             line, position, key = lines.neighbourhood(chosen)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(lines.row[line])), pa.array(lines.number[line], pa.int32()),
