@@ -36,10 +36,14 @@ WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 11, 16, 22, 32, 45, 64, 90, 128)
 
 
 def clean_run(words: int, threshold: float, size: int = SHINGLE_WORDS) -> int:
-    """Words in a row that any edits must leave as they are in an item that still reaches the threshold."""
+    """Words in a row that edits of single words must leave as they are in an item that still reaches the threshold.
+
+    A changed or missing word breaks ``size`` shingles, an added one ``size - 1``, and one that
+    repeats the word beside it only ``size - 2``.
+    """
     shingles = max(words - size + 1, 1)
     missing = int((1 - threshold) * shingles + 1e-9)
-    return -(-(shingles - missing) // (missing // size + 1)) + min(words, size) - 1
+    return -(-(shingles - missing) // (missing // max(size - 2, 1) + 1)) + min(words, size) - 1
 
 
 def window_hashes(words: np.ndarray, windows: list[tuple[int, np.ndarray]]) -> list[np.ndarray]:
