@@ -1,7 +1,8 @@
 """Line deduplication over a whole corpus, up to one edited word.
 
 Of lines that are equal, or differ by one word changed, added or left out, the earliest stays
-(by document id, then line number). Only the words count, without case and punctuation.
+(by document id, then line number). Only the words count, without case and punctuation; a line
+without words counts by its marks.
 
 The join is over deletion neighbourhoods: a line emits a hashed key for itself and for each
 variant with one word deleted, and lines that share a key meet. What was deleted tells the
@@ -14,9 +15,8 @@ leaves the first or the last half of a line as it was, and only lines that share
 different line emit variants. Shared halves are marked in a bitmap of fixed size; as the corpus
 grows more lines pass it in vain, but none is missed.
 
-Defined cases: a null text counts as empty; lines under ``EXACT_WORDS`` words always stay, as
-do empty ones, and lines under ``NEAR_WORDS`` go only if equal; repeated lines within a
-document go too; of documents with one id, lines with one number count as the same line, and
+Defined cases: a null text counts as empty; empty lines always stay, and lines under
+``NEAR_WORDS`` words go only if equal; repeated lines within a document go too; of documents with one id, lines with one number count as the same line, and
 rows without an id stay as they are.
 """
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -33,14 +34,13 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.words import MIX, mix, pieces, word_hashes
 from fleetpulse.session import work_table
 
-EXACT_WORDS = 5
-NEAR_WORDS = 10
+NEAR_WORDS = 5
 BITMAP_BITS = 1 << 27  # 16 MiB
 UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 
 
 class Lines:
-    """The long enough lines of some texts, with the hash of any run of their words."""
+    """The lines of some texts with at least so many words, with the hash of any run of their words."""
 
     def __init__(self, texts: pa.Array, least: int) -> None:
         lists = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
@@ -51,6 +51,7 @@ class Lines:
         self.row, self.number = row[kept], kept - offsets[row[kept]]
         self.begin, self.end = begins[kept], begins[kept + 1]
         self.words = self.end - self.begin
+        self.texts = lists.values.take(pa.array(kept[self.words == 0]))  # of lines without words
         count = len(words) + 1
         self.power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(count, MIX)]))
         self.unpower = np.cumprod(np.concatenate([[np.uint64(1)], np.full(count, UNMIX)]))
@@ -60,6 +61,14 @@ class Lines:
         """Hash of the words from ``begin`` to before ``end``, alike wherever they stand."""
         return (self.sums[end] - self.sums[begin]) * self.unpower[begin]
 
+    def full(self) -> np.ndarray:
+        """Hash of every line: of its words, or of its marks where it has no words; 0 for empty lines."""
+        hashes = self.run(self.begin, self.end)
+        if len(self.texts):
+            marks = pc.utf8_trim_whitespace(self.texts).to_numpy(zero_copy_only=False)
+            hashes[self.words == 0] = np.where(marks == "", np.uint64(0), pd.util.hash_array(marks))
+        return hashes
+
     def halves(self) -> np.ndarray:
         """Four keys a line: its first and last half, rounded down and up, so lengths that differ by one meet."""
         keys = []
@@ -93,15 +102,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            lines = Lines(batch.column("text"), EXACT_WORDS)
-            full = lines.run(lines.begin, lines.end)
+            lines = Lines(batch.column("text"), 0)
+            full = lines.full()
             halves = lines.halves()
             listed = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(np.where(lines.words >= NEAR_WORDS, 4, 0))]), pa.int32()),
                 _long(halves[lines.words >= NEAR_WORDS].ravel()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(lines.row)), pa.array(lines.number, pa.int32()),
-                 _long(mix(full)), _long(mix(full ^ MIX)), listed], ["doc_id", "line", "hash", "check", "halves"])
+                 _long(mix(full)), _long(mix(full ^ MIX)), listed], ["doc_id", "line", "hash", "check", "halves"]).filter(pa.array(full != 0))
 
     lines = work_table(texts.mapInArrow(whole, f"doc_id {kind}, line int, hash long, check long, halves array<long>"), "lines")
     place = F.struct("doc_id", "line")

@@ -195,7 +195,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id; rows of one id stay or go together."""
-    gone = (near_duplicates(docs, threshold, id_col=id_col, text_col=text_col)
-            .where("doc_id != class_id").select(F.col("doc_id").alias(id_col)))
-    return docs.join(gone.hint("merge"), id_col, "left_anti")
+    """``docs`` with one row of each class, the one with the smallest id; rows without an id come last.
+
+    Every row is compared by a stored key of its own, so ids may repeat or be missing.
+    """
+    rows = work_table(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+    row_id = F.col("row")[id_col]
+    places = rows.select("key", F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), "key").alias("place"))
+    classes = near_duplicates(rows.select("key", F.col("row")[text_col].alias("text")), threshold, id_col="key")
+    kept = (classes.select(F.col("doc_id").alias("key"), "class_id").join(places.hint("merge"), "key")
+            .groupBy("class_id").agg(F.min("place").alias("first")).select(F.col("first.key").alias("key")))
+    return rows.join(kept.hint("merge"), "key", "left_semi").select("row.*")

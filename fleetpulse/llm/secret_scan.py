@@ -22,12 +22,14 @@ PATTERN_KINDS = (
 )
 
 # Character classes of candidate strings: kind, alphabet, pattern, least entropy in bits.
-# A random window of 20 has about 3.4 bits over 16 symbols and 4.1 over 64.
+# A random window of 20 has about 3.4 bits over 16 symbols, 3.8 over 36 and 4.1 over 64.
 WINDOW = 20
 ENTROPY_KINDS = (
     ("random_hex", "0123456789abcdefABCDEF", r"((?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}+(?![A-Za-z0-9+/_=-]))", 3.0),
     ("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
      r"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])[A-Za-z0-9+/_=-]{20,}+)", 3.8),
+    ("random_lower", "abcdefghijklmnopqrstuvwxyz0123456789",
+     r"((?<![A-Za-z0-9])(?=[a-z]*+[0-9])(?=[0-9a-f]*+[g-z])[a-z0-9]{20,}+(?![A-Za-z0-9]))", 3.4),
 )
 
 # Strings that look random but are no secrets: UUIDs, alphabets and digits in order, examples.

@@ -67,6 +67,13 @@ def test_entropy_adds_random_strings_only(spark):
     assert got == {0: [("random_text", 4, 28)], 1: [], 2: [], 3: [], 4: [], 5: [("random_hex", 0, 32)]}
 
 
+def test_random_keys_without_capitals_are_found(spark):
+    texts = ["see 3ax6xnjp29jd6fds4gc373sgvjxteol0 there", "x/3ax6xnjp29jd6fds4gc373sgvjxteol0", "aaaaaaaaaaaaaaaaaaaaaaaaaz1",
+             "donaudampfschifffahrtsgesellschaft", "abcdefghijklmnopqrstuvwxyz0123456789"]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.extra] for r in secret_scan.scan_secrets(as_documents(spark, texts)).collect()}
+    assert got == {0: [("random_lower", 4, 36)], 1: [("random_lower", 2, 34)], 2: [], 3: [], 4: []}
+
+
 def test_personal_data_matches_a_plain_search(spark):
     texts = random_texts(["1", "25", "192", "4111111111111111", "5500 0000 0000 0004", "@", "a", "b.c", ".", "-", " ", "+",
                           "+49 30 1234567", "(", "x@y.de", "iban ", "ü", "0" * 30], 3000, 2)
