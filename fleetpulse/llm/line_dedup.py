@@ -16,8 +16,9 @@ different line emit variants. Shared halves are marked in a bitmap of fixed size
 grows more lines pass it in vain, but none is missed.
 
 Defined cases: a null text counts as empty; empty lines always stay, and lines under
-``NEAR_WORDS`` words go only if equal; repeated lines within a document go too; of documents with one id, lines with one number count as the same line, and
-rows without an id stay as they are.
+``NEAR_WORDS`` words go only if equal; repeated lines within a document go too; of documents
+with one id, lines with one number count as the same line, and rows without an id stay as they
+are.
 """
 
 from __future__ import annotations
@@ -108,9 +109,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             listed = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(np.where(lines.words >= NEAR_WORDS, 4, 0))]), pa.int32()),
                 _long(halves[lines.words >= NEAR_WORDS].ravel()))
-            yield pa.RecordBatch.from_arrays(
+            hashed = pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(lines.row)), pa.array(lines.number, pa.int32()),
-                 _long(mix(full)), _long(mix(full ^ MIX)), listed], ["doc_id", "line", "hash", "check", "halves"]).filter(pa.array(full != 0))
+                 _long(mix(full)), _long(mix(full ^ MIX)), listed], ["doc_id", "line", "hash", "check", "halves"])
+            yield hashed.filter(pa.array(full != 0))
 
     lines = work_table(texts.mapInArrow(whole, f"doc_id {kind}, line int, hash long, check long, halves array<long>"), "lines")
     place = F.struct("doc_id", "line")
