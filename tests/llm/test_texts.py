@@ -68,6 +68,7 @@ def test_entropy_adds_random_strings_only(spark):
 
 
 def test_random_keys_without_capitals_are_found(spark):
+    # The keys are made up for the test.
     texts = ["see 3ax6xnjp29jd6fds4gc373sgvjxteol0 there", "x/3ax6xnjp29jd6fds4gc373sgvjxteol0", "aaaaaaaaaaaaaaaaaaaaaaaaaz1",
              "donaudampfschifffahrtsgesellschaft", "abcdefghijklmnopqrstuvwxyz0123456789"]
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.extra] for r in secret_scan.scan_secrets(as_documents(spark, texts)).collect()}
