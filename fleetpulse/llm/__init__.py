@@ -6,7 +6,7 @@
 * ``quality``         -- ordinal quality model: expected grade and tail probability
 * ``pii``             -- personal data, expanded from anchors
 * ``line_dedup``      -- lines repeated across documents, up to one edited word
-* ``near_dup``        -- n-gram Jaccard join over a MinHash LSH forest
+* ``near_dup``        -- n-gram Jaccard join over MinHash bands
 * ``decontaminate``   -- benchmark items inside documents, by window SimHash
 * ``packing``         -- documents to fixed-size training sequences
 * ``token_files``     -- token ids as grammar-compressed, randomly readable files

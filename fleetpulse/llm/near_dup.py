@@ -1,9 +1,8 @@
-"""Near duplicates: an n-gram Jaccard join over a MinHash LSH forest.
+"""Near duplicates: an n-gram Jaccard join over MinHash bands.
 
-Texts are sets of word shingles. Every text gets one MinHash label for each tree of a forest;
-texts that share the prefix of a label are candidates. The prefix starts at its full length
-and is shortened until pairs at the threshold are found with the target recall. Candidates are
-then compared exactly.
+Texts are sets of word shingles. Every text gets one label for each band, a hash of several
+MinHash values; texts that share a label are candidates. A band has as many values as still let
+pairs at the threshold meet with the target recall. Candidates are then compared exactly.
 
 Texts with the same shingles form a class and are compared once, through one representative.
 Candidate classes are routed by connected component, so each text travels once however many
@@ -39,7 +38,7 @@ BLOCK_SHINGLES = 1_000_000
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL, longest: int = LONGEST_PREFIX) -> int:
-    """The longest prefix at which a pair of this similarity meets in some tree with the wanted chance."""
+    """The most values a band at which a pair of this similarity meets in some band with the wanted chance."""
     length = longest
     while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
         length -= 1
@@ -47,7 +46,7 @@ def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL,
 
 
 def signatures(docs: DataFrame, threshold: float, size: int) -> DataFrame:
-    """``doc_id, class_a, class_b, shingles, labels``: a 128-bit hash of the shingles, their count, a label per tree."""
+    """``doc_id, class_a, class_b, shingles, labels``: a 128-bit hash of the shingles, their count, a label per band."""
     length = prefix_length(threshold)
     random = np.random.default_rng(11)
     factors = random.integers(0, 2**63, TREES * length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
