@@ -10,6 +10,9 @@
 * ``decontaminate``   -- benchmark items inside documents, by window SimHash
 * ``packing``         -- documents to fixed-size training sequences
 * ``token_files``     -- token ids as grammar-compressed, randomly readable files
+* ``license_scan``    -- licence phrases, and licence texts by set containment
+* ``spelling``        -- words one letter apart, grouped by permuterm rotations
+* ``prefix_trie``     -- the tree of beginnings that conversations share
 * ``queries``         -- each operator applied to a folder of tables
 
 The operators take DataFrames and column names; nothing else in the library imports them.

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
-    chat_format, decontaminate, exact_dedup, line_dedup, near_dup, packing, pii, quality, secret_scan, token_files)
+    chat_format, decontaminate, exact_dedup, license_scan, line_dedup, near_dup, packing, pii, quality, secret_scan,
+    spelling, token_files)
 from fleetpulse.session import new_run_dir, work_table
 
 
@@ -109,3 +110,21 @@ def chats(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turn_text, 256).alias("turns_sha256"),
         F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), "valid")
+
+
+def spellings(words: DataFrame) -> DataFrame:
+    """Long words that occur twice or more, with their near words and the form each is a variant of."""
+    return spelling.spelling_variants(work_table(spelling.count_words(words), "word-counts"))
+
+
+def licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and texts in every document: how many, where, their labels and the best match of a text."""
+    found = license_scan.scan_licenses(_documents(spark, tables))
+    words = F.transform("phrases", lambda p: p["word"])
+    labels = lambda finds: F.transform(finds, lambda f: f["label"])
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        joined(labels("phrases")).alias("base_labels"), joined(F.concat(labels("phrases"), labels("blocks"))).alias("labels"),
+        F.coalesce(F.array_max(F.transform("blocks", lambda b: b["share"])), F.lit(0.0)).alias("score"))
