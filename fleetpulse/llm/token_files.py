@@ -20,6 +20,7 @@ Only the id and text columns are read.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -54,6 +55,14 @@ class ByteLetters(dict):
         return self[code]
 
 
+def letters_with_marks(definition: str) -> str:
+    """Letters whose normal form ends in a mark, which the tokenizer joins with punctuation behind it."""
+    letters = [c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isalpha()]
+    normalizer = Tokenizer.from_str(definition).normalizer
+    normal = normalizer.normalize_str(" ".join(letters)).split(" ") if normalizer else letters
+    return "".join(c for c, n in zip(letters, normal, strict=True) if unicodedata.category(n[-1])[0] == "M")
+
+
 class WordEncoder:
     """Ids of whole texts, by encoding each distinct word once.
 
@@ -61,17 +70,19 @@ class WordEncoder:
     leaves no token itself. Known words are kept by a 128-bit hash, up to ``CACHED_WORDS``.
 
     For lower-casing byte-level vocabularies that part letters from punctuation, which is
-    tried out on ``PROBES``, words of letters alone go straight to the tokenizer's model.
+    tried out on ``PROBES``, words of letters alone go straight to the tokenizer's model. ``joined``
+    is the result of ``letters_with_marks``, for many encoders of one tokenizer.
     """
 
     PROBES = ("The", "anthropological", "Größe", "été", "ñandú", "Война")
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, joined: str | None = None) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = ByteLetters()
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.parted = all(whole(w) == self._letters_only(w) and whole(w + ".,") == whole(w) + whole(".,") for w in self.PROBES)
+        self.word_end = rf"([^\P{{L}}{letters_with_marks(definition) if joined is None else joined}])([!#$%&)*,.:;?]+)(\s|$)"
         self.forget()
 
     def forget(self) -> None:
@@ -117,7 +128,7 @@ class WordEncoder:
         """Ids of all texts in a row, and where each text's ids begin (one more entry at the end)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if self.parted:  # punctuation behind a word becomes a word of its own
-            texts = pc.replace_substring_regex(texts, r"(\p{L})([!#$%&)*,.:;?]+)(\s|$)", r"\1 \2\3")
+            texts = pc.replace_substring_regex(texts, self.word_end, r"\1 \2\3")
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.values.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False)
@@ -216,13 +227,14 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     """
     vocabulary = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
     wide = vocabulary > 1 << 16
+    joined = letters_with_marks(definition)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = (f"part int, shard int, first_token long, n_tokens long, first_doc {kind}, last_doc {kind}, "
               f"doc_ids array<{kind}>, doc_symbols array<int>, wide boolean, symbols binary, rules binary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(definition, joined), TaskContext.get().partitionId()
         shard = written = waiting = 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -81,6 +82,16 @@ def test_words_encode_like_whole_texts(definition):
         assert ids[begins[i]:begins[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_every_letter_before_punctuation(definition):
+    letters = [c for c in map(chr, range(65, sys.maxunicode + 1)) if c.isalpha()]
+    joined = token_files.letters_with_marks(definition)
+    assert "İ" in joined and "\u09dc" in joined and "é" not in joined
+    texts = [f"a{c}. b" for c in letters] + [f"a{c}{mark}" for c in joined for mark in "!#$%&)*,:;?"]
+    ids, begins = token_files.WordEncoder(definition, joined).encode(pa.array(texts))
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [text for i, text in enumerate(texts) if ids[begins[i]:begins[i + 1]].tolist() != whole[i].ids] == []
+
+
 @pytest.mark.parametrize("vocabulary", [5, 70_000])
 def test_grammar_round_trip(vocabulary):
     rnd = np.random.default_rng(1)
