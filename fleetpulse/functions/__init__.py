@@ -6,7 +6,7 @@ Calendar fields are computed from epoch seconds, which makes them UTC
 values whatever the session time zone is.
 """
 
-from fleetpulse.functions.geo import great_circle_m
+from fleetpulse.functions.geo import EARTH_RADIUS_M, great_circle_m
 from fleetpulse.functions.labels import (
     LINE_TYPE_NAMES,
     coordinate_label,
@@ -35,7 +35,7 @@ from fleetpulse.functions.time import (
 
 __all__ = [
     "LINE_TYPE_NAMES", "WEEKDAY_NAMES", "clock_time", "coordinate_label", "day_period",
-    "direction_name", "double_text", "full_sign", "great_circle_m", "headsign",
+    "EARTH_RADIUS_M", "direction_name", "double_text", "full_sign", "great_circle_m", "headsign",
     "hour_minute", "ingest_date_parts", "line_type_name", "load_stamp", "parse_update_time",
     "route_label", "utc_date", "utc_hour", "utc_minute", "utc_second", "weekday_name",
     "yes_no",

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fleetpulse.functions import load_stamp
+from fleetpulse.functions import direction_name, full_sign, load_stamp, parse_update_time
+from fleetpulse.operators.joins import broadcast_if_small
 
 _STATE = ["lc", "lt", "sl", "tl", "tp", "ts"]
 
@@ -41,6 +42,45 @@ def line_history(hits: DataFrame, catalog: DataFrame, loaded_at: dt.datetime | s
         .select("cl", "valid_from", F.coalesce("next", F.when(~F.col("listed"), load)).alias("valid_to"), *_STATE)
 
 
+def _periods_of_signs(history: DataFrame) -> DataFrame:
+    """Which version counts for a full sign and direction, as periods that don't overlap.
+
+    Lines that share sign and direction may have versions at the same time; the latest to begin
+    counts, then that of the smallest id. When it ends, an earlier one that still holds comes back.
+    """
+    version = F.struct("valid_from", (-F.col("cl")).alias("order"), "valid_to", "cl", "lc", "tl", "tp", "ts")
+    signs = history.groupBy(full_sign("lt", "tl").alias("sign"), direction_name("sl").alias("direction")) \
+        .agg(F.collect_list(version).alias("versions"))
+    ends = F.filter(F.transform("versions", lambda v: v["valid_to"]), lambda t: t.isNotNull())
+    times = F.array_distinct(F.concat(F.transform("versions", lambda v: v["valid_from"]), ends))
+
+    def period(start: Column) -> Column:
+        holds = lambda v: (v["valid_from"] <= start) & (v["valid_to"].isNull() | (start < v["valid_to"]))
+        return F.struct(start.alias("period_from"), F.array_min(F.filter("times", lambda t: t > start)).alias("period_to"),
+                        F.array_max(F.filter("versions", holds)).alias("version"))
+
+    return signs.withColumn("times", times) \
+        .select("sign", "direction", F.inline(F.transform("times", period))).filter(F.col("version").isNotNull())
+
+
+def reading_line_version(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Every reading with the line as it was at the reading's time, NULL where no version fits.
+
+    An as-of join. The versions are first turned into periods of which one at most holds at any
+    time, so the join neither repeats nor drops a reading. The periods are broadcast after a size
+    check and the readings stay where they are; beyond it, a shuffle join splits busy signs.
+    """
+    periods = broadcast_if_small(_periods_of_signs(history).select(
+        "sign", "direction", "period_from", "period_to", "version.cl", "version.valid_from",
+        *[F.col(f"version.{c}") for c in ("lc", "tl", "tp", "ts")]))
+    timed = readings.select("codigo_linha", "sentido", "latitude", "longitude",
+                            parse_update_time("hr_atualizacao").alias("hr_atualizacao"))
+    fits = (F.col("codigo_linha") == F.col("sign")) & (direction_name("sentido") == F.col("direction")) \
+        & (F.col("hr_atualizacao") >= F.col("period_from")) \
+        & (F.col("period_to").isNull() | (F.col("hr_atualizacao") < F.col("period_to")))
+    return timed.join(periods, fits, "left").drop("sign", "direction", "period_from", "period_to")
+
+
 @F.pandas_udf(StringType())
 def _decomposed(text: pd.Series) -> pd.Series:
     """Unicode canonical decomposition, which Spark has no function for."""
@@ -54,7 +94,12 @@ def terminal_key(name: Column | str) -> Column:
 
 
 def terminal_directory(catalog: DataFrame) -> DataFrame:
-    """One row per terminal under its most frequent spelling, with the catalogue lines that serve it.
+    """One row per terminal under its most frequent spelling, with the catalogue lines that serve it."""
+    return keyed_terminals(catalog).drop("key")
+
+
+def keyed_terminals(catalog: DataFrame) -> DataFrame:
+    """The terminal directory with each terminal's ``terminal_key``.
 
     Spellings that differ in case, accents, Unicode form or stray white space are one terminal;
     ties go to the smallest spelling. ``lines`` counts a line once, even with the terminal at
@@ -76,4 +121,4 @@ def terminal_directory(catalog: DataFrame) -> DataFrame:
     return spellings.groupBy("key").agg(
         F.min(F.struct(-uses, "spelling"))["spelling"].alias("terminal"),
         F.count(F.lit(1)).alias("spellings"),
-        *[F.sum(c).alias(c) for c in counts]).drop("key")
+        *[F.sum(c).alias(c) for c in counts])

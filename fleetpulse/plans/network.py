@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import bronze, catalog, graph, quality, reports
+from fleetpulse.plans.decoding import FULL_SIGN_SQL, PARSED_TIME_SQL
 from fleetpulse.sources import read_table
 
 
@@ -111,6 +112,16 @@ def terminal_transfer_components(spark: SparkSession, tables: str) -> DataFrame:
     return graph.terminal_components(read_table(spark, tables, "line_catalog"))
 
 
+def terminal_transfers(spark: SparkSession, tables: str) -> DataFrame:
+    """The fewest lines to ride from each terminal to every other one that can be reached."""
+    return graph.terminal_transfers(read_table(spark, tables, "line_catalog"))
+
+
+def reading_line_version(spark: SparkSession, tables: str, loaded_at: dt.datetime | str | None = None) -> DataFrame:
+    """Every reading with the line as it was at that time, up to the catalogue loaded at ``loaded_at``."""
+    return catalog.reading_line_version(read_table(spark, tables, "position_readings"), line_history(spark, tables, loaded_at))
+
+
 # Expected results as DuckDB SQL over the stored tables registered as views under
 # their names. Tests compare the plans above with these statements.
 
@@ -255,3 +266,15 @@ SELECT cl, seen_at AS valid_from,
                      THEN TIMESTAMPTZ '2026-03-09 06:00:00+00' END) AS valid_to, lc, lt, sl, tl, tp, ts
 FROM versions
 """
+
+READING_LINE_VERSION_SQL = f"""
+WITH history AS (
+  SELECT *, {FULL_SIGN_SQL} AS sign, coalesce(sl = 1, false) AS outbound FROM ({LINE_HISTORY_SQL}) h),
+readings AS (
+  SELECT *, {PARSED_TIME_SQL} AS t, row_number() OVER () AS id FROM position_readings)
+SELECT r.codigo_linha, r.sentido, r.latitude, r.longitude, r.t AS hr_atualizacao, h.cl, h.valid_from, h.lc, h.tl, h.tp, h.ts
+FROM readings r LEFT JOIN history h
+  ON r.codigo_linha = h.sign AND coalesce(r.sentido = 1, false) = h.outbound
+ AND r.t >= h.valid_from AND (h.valid_to IS NULL OR r.t < h.valid_to)
+QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY h.valid_from DESC, h.cl) = 1
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import schemas, sinks
-from fleetpulse.operators import silver
+from fleetpulse.operators import periods, silver
 from fleetpulse.plans import jobs
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources import read_table, scan_partitioned
@@ -56,3 +56,17 @@ def export_zone_csv(spark: SparkSession, tables: str, destinations: list[str] |
         destinations = [f"{root}/primary", f"{root}/replica"]
     sinks.export_zone_csv(read_table(spark, tables, "line_search_hits"), destinations)
     return sinks.read_csv(spark, destinations[0], schemas.LINE_SEARCH_HITS)
+
+
+def period_activity(spark: SparkSession, tables: str, summaries_path: str | None = None) -> DataFrame:
+    """Store a summary of each day's readings, then report on every range of days from the summaries alone."""
+    path = summaries_path or new_run_dir(spark, "day-summaries")
+    periods.store_day_summaries(read_table(spark, tables, "position_readings"), path)
+    return periods.period_activity(periods.read_day_summaries(spark, path))
+
+
+def cluster_positions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Store the readings by place, so that a look at one part of the map reads few files, and read them back."""
+    path = out or new_run_dir(spark, "positions-by-place")
+    sinks.store_by_place(spark, read_table(spark, tables, "position_readings"), path)
+    return spark.read.schema(schemas.POSITION_READINGS).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import forecast, tracks
+from fleetpulse.operators import breaks, forecast, progress, tracks
 from fleetpulse.plans.decoding import PARSED_TIME_SQL
 from fleetpulse.session import work_table
 from fleetpulse.sources import read_table
@@ -40,8 +40,28 @@ def trip_time_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return forecast.trip_time_forecast(work_table(vehicle_trips(spark, tables), "vehicle-trips"))
 
 
+def bunched_buses(spark: SparkSession, tables: str) -> DataFrame:
+    """Buses of one line and direction that run within 200 m and two minutes of each other."""
+    return tracks.bunched_buses(vehicle_tracks(spark, tables))
+
+
+def trip_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading of a trip with its place on the line's itinerary, also where the fix is wrong."""
+    return progress.trip_progress(work_table(vehicle_tracks(spark, tables), "vehicle-tracks"))
+
+
+def line_service_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours at which a line's service was cut back, stepped up, stopped or resumed."""
+    return breaks.line_service_breaks(read_table(spark, tables, "vehicle_readings"))
+
+
 # Expected results as DuckDB SQL over the stored tables registered as views under their names.
 
+def great_circle_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"(2 * 6371000 * asin(least(1, sqrt(sin(radians({lat2} - {lat1}) / 2) ** 2 + cos(radians({lat1})) "
+            f"* cos(radians({lat2})) * sin(radians({lon2} - {lon1}) / 2) ** 2))))")
+
+
 VEHICLE_TRACKS_SQL = f"""
 WITH usable AS (
   SELECT prefixo, {PARSED_TIME_SQL} AS t, codigo_linha, sentido, latitude, longitude, ingested_at
@@ -102,3 +122,21 @@ cells AS (
 SELECT *, row_number() OVER (PARTITION BY codigo_linha, sentido ORDER BY mean_seconds, cell_lat, cell_lon) AS position
 FROM cells
 """
+
+BUNCHED_BUSES_SQL = f"""
+WITH ends AS (
+  SELECT *, first_value(latitude) OVER t AS lat1, first_value(longitude) OVER t AS lon1,
+         last_value(latitude) OVER t AS lat2, last_value(longitude) OVER t AS lon2
+  FROM ({TRIP_READINGS_SQL}) r
+  WINDOW t AS (PARTITION BY prefixo, started_at ORDER BY hr_atualizacao ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+under_way AS (
+  SELECT * FROM ends WHERE {great_circle_sql("latitude", "longitude", "lat1", "lon1")} > 500
+    AND {great_circle_sql("latitude", "longitude", "lat2", "lon2")} > 500)
+SELECT a.codigo_linha, a.sentido, a.prefixo, a.hr_atualizacao, b.prefixo AS other_prefixo,
+       b.hr_atualizacao AS other_hr_atualizacao, a.latitude, a.longitude,
+       {great_circle_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS distance_m
+FROM under_way a JOIN under_way b
+  ON a.codigo_linha = b.codigo_linha AND a.sentido = b.sentido AND a.prefixo < b.prefixo
+ AND abs(epoch(a.hr_atualizacao) - epoch(b.hr_atualizacao)) <= 120
+WHERE {great_circle_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 200
+"""

@@ -13,6 +13,7 @@ from fleetpulse.sinks.tables import (
     overwrite_partitions,
     overwrite_table,
     replace_zones,
+    store_by_place,
     upsert_table,
     write_empty_snapshot,
 )
@@ -20,6 +21,6 @@ from fleetpulse.sinks.tables import (
 __all__ = [
     "fs", "CSV_OPTIONS", "DuplicateKeyError", "append_by_ingest_date", "append_polls", "compact_partitions",
     "export_single_csv", "export_zone_csv", "load_table_jdbc", "overwrite_partitioned", "overwrite_partitions",
-    "overwrite_table", "read_csv", "read_table_jdbc", "replace_zones", "upsert_table",
+    "overwrite_table", "read_csv", "read_table_jdbc", "replace_zones", "store_by_place", "upsert_table",
     "write_empty_snapshot", "write_if_absent",
 ]

@@ -12,8 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -148,6 +147,39 @@ def compact_partitions(spark: SparkSession, path: str, schema: StructType,
     replace_table(spark, spark.read.schema(schema).parquet(path).repartition(*columns), path, columns)
 
 
+# Files of a table stored by place: at least so many, and more beyond so many rows a file.
+PLACE_FILES = 160
+ROWS_A_PLACE_FILE = 4_000_000
+
+
+def place_order(lat: str = "latitude", lon: str = "longitude") -> Column:
+    """A number that is close for places that are close: the bits of both coordinates in turn (Z-order).
+
+    NULL where there is no position on earth.
+    """
+    def spread(share: Column) -> Column:
+        """Put a zero bit before each of 31 bits."""
+        bits = F.floor(share * (2**31 - 1))
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    on_earth = F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+    return F.when(on_earth, F.shiftleft(spread((F.col(lat) + 90) / 180), 1).bitwiseOR(spread((F.col(lon) + 180) / 360)))
+
+
+def store_by_place(spark: SparkSession, df: DataFrame, path: str, tie_break: str = "ingested_at") -> None:
+    """Replace the table at ``path`` by ``df``, with rows of one neighbourhood in the same few files.
+
+    Files hold about equal numbers of rows, since ``tie_break`` splits places where many rows lie.
+    Readers skip the files whose smallest and largest coordinates miss their part of the map.
+    """
+    files = max(PLACE_FILES, -(-df.count() // ROWS_A_PLACE_FILE))
+    finish_swap(spark, path)
+    replace_table(spark, df.repartitionByRange(files, place_order(), tie_break).sortWithinPartitions(place_order()), path)
+
+
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
                  newer_by: list[str] | None = None) -> None:
     """Merge ``source`` into the Parquet table at ``path`` on ``keys``.

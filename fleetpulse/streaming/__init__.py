@@ -5,9 +5,11 @@ from fleetpulse.streaming.streams import (
     stream_bronze_positions,
     stream_latest_position,
     stream_readings_per_poll,
+    stream_replies_once,
     stream_silver_positions,
     trigger_options,
 )
+from fleetpulse.streaming.trips import stream_vehicle_trips
 
 __all__ = ["run_to_completion", "stream_bronze_positions", "stream_latest_position", "stream_readings_per_poll",
-           "stream_silver_positions", "trigger_options"]
+           "stream_replies_once", "stream_silver_positions", "stream_vehicle_trips", "trigger_options"]

@@ -48,6 +48,7 @@ CASES = {
     "terminal_transfer_components": (network.terminal_transfer_components,
                                      network.TERMINAL_TRANSFER_COMPONENTS_SQL),
     "line_history": (lambda s, t: network.line_history(s, t, LOAD_TIME), network.LINE_HISTORY_SQL),
+    "reading_line_version": (lambda s, t: network.reading_line_version(s, t, LOAD_TIME), network.READING_LINE_VERSION_SQL),
     "line_headways": (vehicles.line_headways, vehicles.LINE_HEADWAYS_SQL),
     "line_itineraries": (vehicles.line_itineraries, vehicles.LINE_ITINERARIES_SQL),
     "daily_active_lines": (monitoring.daily_active_lines, monitoring.DAILY_ACTIVE_LINES_SQL),
