@@ -4,9 +4,12 @@
 newest reading time first with a missing time last, then the largest
 latitude, longitude and the remaining columns, each descending with NULLs
 last. Spark orders NULL below every value, so ``max(struct(...))`` over
-the ordering columns picks exactly that row. It is an aggregate, so each
-task reduces its rows per key before the shuffle: a line that holds a
-large share of all readings costs one row per task, not one hot task.
+the ordering columns picks exactly that row.
+
+Readings first lose all rows but those at their key's latest time, which a
+hash aggregate over three columns finds; only these few are sorted. Both
+steps reduce each task's rows before the shuffle: a line that holds a large
+share of all readings costs a few rows per task, not one hot task.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas
 from fleetpulse.functions import load_stamp
 from fleetpulse.operators.joins import broadcast_if_small
+from fleetpulse.session import work_table
 
 READING_COLUMNS = ["codigo_linha", "latitude", "longitude", "acessivel",
                    "periodo_do_dia", "dia_semana", "hr_atualizacao"]
@@ -46,6 +50,14 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str],
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in columns])
 
 
+def rows_at_latest_time(df: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """The rows of each key at its latest time, or all of them where it has none. NULL keys count."""
+    newest = work_table(df.groupBy(*keys).agg(F.max(time).alias(time)), "latest-times")
+    newest = broadcast_if_small(newest).alias("newest")
+    same = [F.col(f"row.{c}").eqNullSafe(F.col(f"newest.{c}")) for c in (*keys, time)]
+    return df.alias("row").join(newest, same, "left_semi")
+
+
 def latest_per_key(silver: DataFrame, keys: tuple[str, ...] = ("codigo_linha", "sentido"),
                    time: str = "hr_atualizacao") -> DataFrame:
     """Latest silver reading per key (a NULL key is a key of its own), one whole row each.
@@ -56,7 +68,7 @@ def latest_per_key(silver: DataFrame, keys: tuple[str, ...] = ("codigo_linha", "
     cols = silver.columns
     order = [time, "latitude", "longitude"] + [c for c in cols
                                                if c not in keys and c not in (time, "latitude", "longitude")]
-    return latest_by(silver, list(keys), order, cols)
+    return latest_by(rows_at_latest_time(silver, list(keys), time), list(keys), order, cols)
 
 
 def _join_condition(p: str, l_: str) -> Column:
@@ -93,7 +105,8 @@ def gold_latest_position(silver_positions: DataFrame, silver_lines: DataFrame,
                      "periodo_do_dia", "dia_semana"]
     readings = silver_positions.filter(F.col("codigo_linha").isNotNull()) \
         .select("codigo_linha", "sentido", *reading_order)
-    best_readings = latest_by(readings, ["codigo_linha", "sentido"], reading_order)
+    key = ["codigo_linha", "sentido"]
+    best_readings = latest_by(rows_at_latest_time(readings, key, "hr_atualizacao"), key, reading_order)
     joined = join_positions_lines(best_readings, silver_lines)
     cols = schemas.GOLD_JOINED.fieldNames()
     latest = latest_by(joined, schemas.GOLD_KEY, GOLD_ORDER, cols)

@@ -1,6 +1,7 @@
 """The scheduled jobs of the pipeline, each reading and writing explicit paths.
 
 * position ingest: captured position replies -> bronze positions (append)
+* poll ingest: the replies of a single poll, as one file
 * day backfill: one day of bronze positions rebuilt from its captured replies
 * line ingest: captured line-search replies -> bronze lines (zone refresh) + CSV per zone
 * silver refreshes: bronze -> silver positions / silver lines (full overwrite)
@@ -67,6 +68,22 @@ def ingest_position_replies(spark: SparkSession, replies: DataFrame, bronze_path
     return counts
 
 
+def ingest_poll(replies: DataFrame, bronze_path: str, polled_at: dt.datetime) -> int:
+    """Append one poll's captured replies to bronze as one file, and return its rows.
+
+    A poll without vehicles leaves a typed zero-row file, so bronze can be read after any poll. A
+    poll is small: its replies are parsed once to count the rows and once to write them.
+    """
+    flat = bronze.flatten_positions(sources.read_position_snapshots(replies), keep=("ingested_at",))
+    rows = flat.count()
+    if rows:
+        sinks.append_by_ingest_date(bronze.bronze_positions(flat), bronze_path)
+    else:
+        day = polled_at.astimezone(dt.timezone.utc)
+        sinks.write_empty_snapshot(replies.sparkSession, bronze_path, day.year, day.month, day.day)
+    return rows
+
+
 def backfill_bronze_day(replies: DataFrame, bronze_path: str, day: dt.date) -> None:
     """Replace the bronze positions of one UTC ingestion date by those in its captured replies.
 

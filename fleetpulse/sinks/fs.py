@@ -36,6 +36,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def copy_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file to a path where nothing is; readers see it only when it's complete."""
+    source_fs, s, jvm = _fs_and_path(spark, src)
+    target_fs, d, _ = _fs_and_path(spark, dst)
+    part = jvm.org.apache.hadoop.fs.Path(d.getParent(), f".{d.getName()}.part")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if not (jvm.org.apache.hadoop.fs.FileUtil.copy(source_fs, s, target_fs, part, False, conf) and target_fs.rename(part, d)):
+        raise OSError(f"could not copy {src} to {dst}")
+
+
 def siblings(spark: SparkSession, path: str, mark: str) -> list[str]:
     """What follows ``<path><mark>`` in the names of the folders beside ``path``."""
     fs, p, _ = _fs_and_path(spark, path.rstrip("/"))

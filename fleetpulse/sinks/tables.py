@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from fleetpulse import schemas
 from fleetpulse.operators.joins import broadcast_if_small
-from fleetpulse.session import work_table
+from fleetpulse.session import new_run_dir, work_table
 from fleetpulse.sinks import fs
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -62,16 +62,24 @@ def _date_folder(path: str, ano: int, mes: int, dia: int) -> str:
     return f"{path.rstrip('/')}/ano={ano}/mes={mes}/dia={dia}"
 
 
+# The zero-row file of each application and schema, written once and copied from then on.
+_empty_files: dict[tuple[str, str], str] = {}
+
+
 def write_empty_snapshot(spark: SparkSession, path: str, ano: int, mes: int, dia: int,
                          schema: StructType = schemas.BRONZE_POSITIONS) -> None:
     """Leave a typed zero-row file in the date folder of a poll that produced no rows.
 
-    A partitioned write of no rows creates no file, so the empty frame is
-    written straight into the date folder; the folder then stays readable
-    with the declared types even if it holds nothing else.
+    A partitioned write of no rows creates no file, so a zero-row file is copied into the date
+    folder; the folder then stays readable with the declared types even if it holds nothing
+    else. Only the first call runs a Spark job.
     """
-    empty = spark.createDataFrame([], schema)
-    empty.coalesce(1).write.mode("append").parquet(_date_folder(path, ano, mes, dia))
+    key = (spark.sparkContext.applicationId, schema.json())
+    if key not in _empty_files:
+        folder = new_run_dir(spark, "empty-poll")
+        spark.createDataFrame([], schema).coalesce(1).write.options(**NO_SUCCESS_MARKER).parquet(folder)
+        _empty_files[key] = f"{folder}/{next(n for n in fs.list_files(spark, folder) if n.endswith('.parquet'))}"
+    fs.copy_file(spark, _empty_files[key], f"{_date_folder(path, ano, mes, dia)}/part-empty-{uuid.uuid4().hex}.parquet")
 
 
 def replace_zones(lines: DataFrame, path: str) -> None:

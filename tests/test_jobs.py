@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas, sinks
 from fleetpulse.operators import gold, reports, silver
 from fleetpulse.plans import jobs
-from fleetpulse.sources import read_line_responses, read_table, scan_parquet
+from fleetpulse.sources import read_line_responses, read_table, scan_parquet, scan_partitioned
 
 LOAD = dt.datetime(2026, 3, 9, 6, tzinfo=dt.timezone.utc)
 
@@ -99,3 +99,19 @@ def test_silver_refresh_of_chosen_dates_keeps_the_others(spark, small):
     is_day = (F.col("ano") == day.ano) & (F.col("mes") == day.mes) & (F.col("dia") == day.dia)
     _same(back.filter(is_day), silver.silver_positions(changed))
     _same(back.filter(~is_day), spark.createDataFrame(first, schemas.SILVER_POSITIONS).filter(~is_day))
+
+
+def test_bronze_is_readable_after_every_poll(spark, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    body = '{"hr": "21:00", "l": [{"c": "2-10", "sl": 1, "vs": [{"py": 1.5, "px": 2.5}, {"py": null}]}]}'
+    polls = [[], [(500, "busy")], [(200, '{"l": null}')], [(200, body), (200, "{")], [(200, "{}")], [(200, body)]]
+    total = 0
+    for i, replies in enumerate(polls):
+        at = start + dt.timedelta(hours=10 * i)
+        table = spark.createDataFrame([(1, at, status, text) for status, text in replies], schemas.POSITION_RESPONSES)
+        total += jobs.ingest_poll(table, bronze, at)
+        back = scan_partitioned(spark, bronze, schemas.BRONZE_POSITIONS)
+        assert back.count() == total and back.schema == schemas.BRONZE_POSITIONS
+        assert len(list((tmp_path / "bronze").rglob("part-*.parquet"))) == i + 1
+    assert total == 4
