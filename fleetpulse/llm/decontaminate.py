@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.words import SHINGLE_WORDS, mix, pieces, shingle_hashes, word_hashes
+from fleetpulse.session import work_table
 
 RADIUS = 3
 BLOCKS = RADIUS + 1
@@ -164,7 +165,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
     return found
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaks = find_items(docs, items, threshold, id_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaks, id_col, "left_anti")
+def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, whatever their ids."""
+    rows = work_table(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+    leaks = find_items(rows.select("key", F.col("row")[text_col].alias("text")), items, threshold, "key")
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")

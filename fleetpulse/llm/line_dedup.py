@@ -16,9 +16,9 @@ different line emit variants. Shared halves are marked in a bitmap of fixed size
 grows more lines pass it in vain, but none is missed.
 
 Defined cases: a null text counts as empty; empty lines always stay, and lines under
-``NEAR_WORDS`` words go only if equal; repeated lines within a document go too; of documents
-with one id, lines with one number count as the same line, and rows without an id stay as they
-are.
+``NEAR_WORDS`` words go only if equal; repeated lines within a document go too. In
+``repeated_lines``, rows without an id are left out, and lines with one number in documents of one
+id are the same line; ``drop_repeated_lines`` tells all rows apart.
 """
 
 from __future__ import annotations
@@ -57,17 +57,22 @@ class Lines:
         self.power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(count, MIX)]))
         self.unpower = np.cumprod(np.concatenate([[np.uint64(1)], np.full(count, UNMIX)]))
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(words * self.power[:len(words)])])
+        # The same words told by their place in the line, and by the place before.
+        place = np.arange(len(words), dtype=np.uint64) - np.repeat(begins[:-1], np.diff(begins)).astype(np.uint64)
+        self.placed, self.moved = (np.concatenate([[np.uint64(0)], np.cumsum(mix(words ^ mix(place + shift)))])
+                                   for shift in (MIX, MIX - np.uint64(1)))
 
     def run(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the words from ``begin`` to before ``end``, alike wherever they stand."""
         return (self.sums[end] - self.sums[begin]) * self.unpower[begin]
 
-    def full(self) -> np.ndarray:
-        """Hash of every line: of its words, or of its marks where it has no words; 0 for empty lines."""
-        hashes = self.run(self.begin, self.end)
+    def full(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes of every line: of its words, or of its marks where it has no words; 0 for empty lines."""
+        hashes = self.run(self.begin, self.end), self.placed[self.end] - self.placed[self.begin]
         if len(self.texts):
             marks = pc.utf8_trim_whitespace(self.texts).to_numpy(zero_copy_only=False)
-            hashes[self.words == 0] = np.where(marks == "", np.uint64(0), pd.util.hash_array(marks))
+            for values, key in zip(hashes, ("0123456789abcdef", "fedcba9876543210")):
+                values[self.words == 0] = np.where(marks == "", np.uint64(0), pd.util.hash_array(marks, hash_key=key))
         return hashes
 
     def halves(self) -> np.ndarray:
@@ -87,7 +92,10 @@ class Lines:
         begin, end = self.begin[line], self.end[line]
         at = begin + np.maximum(position, 0)
         shorter = self.run(begin, at) + (self.sums[end] - self.sums[at + 1]) * self.unpower[begin + 1]
-        return line, position, mix(np.where(position < 0, self.run(begin, end), shorter))
+        placed = self.placed[at] - self.placed[begin] + self.moved[end] - self.moved[at + 1]
+        whole = position < 0
+        return line, position, mix(np.where(whole, self.run(begin, end), shorter)
+                                   ^ mix(np.where(whole, self.placed[end] - self.placed[begin], placed)))
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -104,14 +112,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             lines = Lines(batch.column("text"), 0)
-            full = lines.full()
+            full, check = lines.full()
             halves = lines.halves()
             listed = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(np.where(lines.words >= NEAR_WORDS, 4, 0))]), pa.int32()),
                 _long(halves[lines.words >= NEAR_WORDS].ravel()))
             hashed = pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(lines.row)), pa.array(lines.number, pa.int32()),
-                 _long(mix(full)), _long(mix(full ^ MIX)), listed], ["doc_id", "line", "hash", "check", "halves"])
+                 _long(mix(full)), _long(check), listed], ["doc_id", "line", "hash", "check", "halves"])
             yield hashed.filter(pa.array(full != 0))
 
     lines = work_table(texts.mapInArrow(whole, f"doc_id {kind}, line int, hash long, check long, halves array<long>"), "lines")
@@ -166,13 +174,20 @@ def _bit_slot(keys: np.ndarray) -> np.ndarray:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every column, ``text`` without its repeated lines; documents left without any line are dropped."""
-    gone = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias("gone_id")).agg(
-        F.collect_set("line").alias("gone"))
-    rows = docs.select(F.struct("*").alias("row"))
-    rows = rows.join(gone.hint("merge"), F.col("row")[id_col] == F.col("gone_id"), "left")
+    """``docs`` with every column, ``text`` without its repeated lines; documents left without any line are dropped.
+
+    Every row is compared by a key of its own, in order of ids with missing ones last, so ids may
+    repeat or be missing.
+    """
+    row_id = F.col("row")[id_col]
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("read")) \
+        .repartitionByRange(row_id.asc_nulls_last(), "read").sortWithinPartitions(row_id.asc_nulls_last(), "read")
+    rows = work_table(rows.select(F.monotonically_increasing_id().alias("key"), "row"), "rows")
+    gone = repeated_lines(rows.select("key", F.col("row")[text_col].alias("text")), "key") \
+        .groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("line").alias("gone"))
     kept = F.filter(F.split(F.col("row")[text_col], "\n"), lambda line, i: ~F.array_contains("gone", i))
-    rows = rows.withColumn("kept", F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")))
+    rows = rows.join(gone.hint("merge"), "key", "left") \
+        .withColumn("kept", F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")))
     rows = rows.where(F.col("kept").isNull() | F.col("kept").rlike(r"\S"))
     return rows.select(*(F.coalesce("kept", F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c)
                          for c in docs.columns))

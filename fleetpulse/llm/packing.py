@@ -141,3 +141,21 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
             yield packed(pa.Table.from_batches(held))
 
     return rows.mapInArrow(fill, f"bin_id long, used int, pieces array<struct<doc_id:{kind},start:int,size:int>>")
+
+
+def pack_texts(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
+               source_col: str = "source") -> DataFrame:
+    """``bin_id, used, pieces`` with the text of each piece: ``doc_id, row, start, size, text``.
+
+    ``row`` numbers the rows of ``docs``, since ids may repeat or be missing. The pieces of a row,
+    in order of ``start``, joined up are its text.
+    """
+    rows = work_table(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                                  F.col(text_col).alias("text"), F.col(source_col).alias("source")), "rows")
+    packed = pack(rows, capacity, "row").select("bin_id", "used", F.posexplode("pieces").alias("place", "piece")) \
+        .select("bin_id", "used", "place", F.col("piece.doc_id").alias("row"), "piece.start", "piece.size")
+    text = F.substring("text", F.col("start") + 1, F.col("size"))
+    piece = F.struct("place", "doc_id", "row", "start", "size", text.alias("text"))
+    return packed.join(rows.select("row", "doc_id", "text").hint("merge"), "row").groupBy("bin_id", "used") \
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces")) \
+        .select("bin_id", "used", F.transform("pieces", lambda p: p.dropFields("place")).alias("pieces"))

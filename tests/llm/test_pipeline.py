@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -65,8 +66,11 @@ def test_each_stage_takes_its_cases_and_leaves_clean_documents(spark, tmp_path):
     assert passage in left[min(shared_a, shared_b)] and passage not in left[max(shared_a, shared_b)]
     assert graded - ids["n-gram Jaccard join"] - {900, 901, 902} == {copy}
     assert ids["n-gram Jaccard join"] - ids["benchmark decontamination"] == {leak}
-    packed = corpus_pipeline.run(spark, folder).selectExpr("explode(pieces) AS p").select("p.doc_id").distinct().collect()
-    assert {r.doc_id for r in packed} >= {i for i, text in left.items() if text and i is not None}
+    pieces = corpus_pipeline.run(spark, folder).selectExpr("inline(pieces)").orderBy("row", "start").collect()
+    texts = defaultdict(str)
+    for piece in pieces:
+        texts[piece.row, piece.doc_id] += piece.text
+    assert sorted((str(i), text) for (_, i), text in texts.items()) == sorted((str(i), text) for i, text in left.items() if text)
 
 
 @pytest.mark.parametrize("texts", [[], [(1, None), (2, ""), (None, None)]])
