@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.llm import decontaminate, line_dedup, near_dup, packing, quality, queries
-from fleetpulse.session import work_table
+from fleetpulse.session import new_run_dir, temporary_work
+from fleetpulse.sinks import fs
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences, each listing which characters of which documents it holds."""
-    return packing.pack(docs)
+    """Training sequences, each with the texts it holds and where in which documents they stand."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [
@@ -48,8 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to ``documents``. Only the last stage's table is left behind."""
+    docs, path = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = work_table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        before, path = path, new_run_dir(spark, name.replace(" ", "-"))
+        with temporary_work(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if before:
+            fs.remove_own(spark, before)
     return docs

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,9 +64,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+# Folders made inside each open ``temporary_work``, innermost last.
+_temporary: list[list[str]] = []
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of a job, under the checkpoint root."""
-    return f"{checkpoint_root(spark).rstrip('/')}/fleetpulse-runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/fleetpulse-runs/{name}-{uuid.uuid4().hex[:12]}"
+    if _temporary:
+        _temporary[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that are made inside the ``with`` block when it ends.
+
+    Results that are needed longer must be stored before, in a folder made outside.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for folder in _temporary.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def work_table(df: DataFrame, name: str) -> DataFrame:

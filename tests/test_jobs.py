@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse import schemas, sinks
+from fleetpulse import schemas, session, sinks
 from fleetpulse.operators import gold, reports, silver
 from fleetpulse.plans import jobs
 from fleetpulse.sources import read_line_responses, read_table, scan_parquet, scan_partitioned
@@ -115,3 +115,13 @@ def test_bronze_is_readable_after_every_poll(spark, tmp_path):
         assert back.count() == total and back.schema == schemas.BRONZE_POSITIONS
         assert len(list((tmp_path / "bronze").rglob("part-*.parquet"))) == i + 1
     assert total == 4
+
+
+def test_temporary_work_is_removed_and_other_folders_stay(spark):
+    kept = session.new_run_dir(spark, "kept")
+    with session.temporary_work(spark):
+        numbers = session.work_table(spark.range(3), "numbers")
+        folder = numbers.inputFiles()[0].rsplit("/", 1)[0]
+        numbers.write.parquet(kept)
+        assert sinks.fs.exists(spark, folder)
+    assert not sinks.fs.exists(spark, folder) and spark.read.parquet(kept).count() == 3
