@@ -2,8 +2,10 @@
 
 Texts are equal when they are identical after deleting ASCII white space. Their SHA-256
 digests live in a table that is bucketed and sorted by digest, so each new batch meets the
-stored digests in a sort-merge anti-join that shuffles the batch only, and what is new is
-appended.
+stored digests in a sort-merge anti-join that shuffles the batch only. What is new is appended
+as a group of its own. Of digests that the index has, only the batch's best row and its number of
+copies are appended; readers merge them within the buckets, without a shuffle. So any split of
+the documents into batches gives the same groups.
 
 Defined cases: a null text counts as empty, and all empty texts are equal; a null id is kept
 as an id of its own and loses ties; repeated rows count as copies; an empty batch leaves the
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.session import work_table
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 # A digest held by more than one in this many rows is joined by broadcast: there can be at
@@ -32,35 +36,41 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def group_winners(digests: DataFrame) -> DataFrame:
-    """``digest, keep_id, group_size``: the longest original text, then the smallest id, stays."""
-    best = F.min(F.struct((-F.col("n_chars")).alias("a"), F.col("doc_id").isNull().alias("b"),
-                          F.col("doc_id").alias("id")))
-    return (digests.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-            .select("digest", F.col("best.id").alias("keep_id"), "group_size"))
+    """``digest, best, copies``: ``best`` is the row that stays, the longest original text, then the smallest id."""
+    best = F.struct((-F.col("n_chars")).alias("less_chars"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"))
+    return digests.groupBy("digest").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("copies"))
+
+
+def read_index(spark: SparkSession, table: str) -> DataFrame:
+    """``digest, keep_id, group_size``, one row per digest over all batches."""
+    return spark.table(table).groupBy("digest").agg(F.min("best")["id"].alias("keep_id"), F.sum("copies").alias("group_size"))
 
 
-def append_new(spark: SparkSession, digests: DataFrame, table: str, buckets: int = 64) -> None:
-    """Append the winners of all digests that ``table`` doesn't hold yet; create it when missing.
+def append_batch(spark: SparkSession, digests: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Add a batch to the index, which is created when missing, and return the digests that were new.
 
-    ``buckets`` is fixed when the table is created; about 1 GB of digests (20 million) a bucket
-    is a good size.
+    A batch must be added once. ``buckets`` is fixed when the table is created; about 1 GB of
+    digests (20 million) a bucket is a good size.
     """
-    winners = group_winners(digests)
+    winners = work_table(group_winners(digests), "batch-winners")
+    new = winners
     if spark.catalog.tableExists(table):
-        stored = spark.table(table).select("digest")
-        winners = winners.hint("merge").join(stored, "digest", "left_anti")
-    (winners.repartition(buckets, "digest").write.mode("append").format("parquet")
+        stored = spark.table(table).where("is_new").select("digest")
+        new = work_table(winners.hint("merge").join(stored, "digest", "left_anti"), "new-digests")
+    again = winners.join(new.select("digest"), "digest", "left_anti") if new is not winners else winners.limit(0)
+    rows = new.withColumn("is_new", F.lit(True)).unionByName(again.withColumn("is_new", F.lit(False)))
+    (rows.repartition(buckets, "digest").write.mode("append").format("parquet")
      .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table))
+    return new.select("digest")
 
 
 def resolve(spark: SparkSession, digests: DataFrame, table: str) -> DataFrame:
     """One row per document with the row that stays for it: ``doc_id, keep_id, group_size, kept, digest``.
 
-    ``group_size`` is the size of the group in the batch that brought its digest. Digests with
-    very many copies are looked up by broadcast and spread by document, so no join task gets a
-    whole group of copies.
+    ``group_size`` counts the copies in all batches so far. Digests with very many copies
+    are looked up by broadcast and spread by document, so no join task gets a whole group.
     """
-    index = spark.table(table).select("digest", "keep_id", "group_size")
+    index = work_table(read_index(spark, table), "index")
     total = index.agg(F.sum("group_size")).first()[0] or 0
     heavy = index.where(F.col("group_size") > max(HEAVY_SHARE, total / HEAVY_SHARE)).select(
         "digest", F.struct("keep_id", "group_size").alias("heavy"))

@@ -35,10 +35,17 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/@]+")
 # Cue words of identifiers and of street addresses, in lower case.
 ACCOUNT_CUES = ("iban", "account", "acct", "konto", "cuenta", "compte", "passport", "ssn")
-ADDRESS_CUES = (" street", " avenue", " road", " boulevard", "straße", "strasse", " rue ", " calle ")
-ACCOUNT = re.compile(r"(?:\x20?(?:number|no|nr|id)\b\.?)?\x20?[:#=]?\x20?([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b|[0-9][0-9-]{5,18}[0-9]\b)")
-HOUSE_BEFORE = re.compile(r"(?<![0-9])[0-9]{1,5}[A-Za-z]?(?:\x20[^\W\d_][\w'.-]{0,30}){1,4}\Z")
-HOUSE_AFTER = re.compile(r"(?:\x20?[^\W\d_][\w'.-]{0,30}){0,4},?\x20[0-9]{1,5}[A-Za-z]?\b")
+# Where the house number stands: before the street's name, right behind it, or on either side of "rue de la Paix".
+ADDRESS_CUES = {" street": "before", " avenue": "before", " road": "before", " boulevard": "before",
+                "straße": "behind", "strasse": "behind", " rue ": "around", " calle ": "around"}
+# A plain number is an account only if the text says so; an IBAN has check digits.
+ACCOUNT = re.compile(r"\x20?(?:(?:number|no|nr|id)\b\.?\x20?[:#=]?|[:#=])\x20?([0-9][0-9-]{5,18}[0-9])\b")
+IBAN = re.compile(r"(?:\x20?(?:number|no|nr)\b\.?)?\x20?[:#=]?\x20?([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{1,4}){3,8})\b")
+NAME = r"[^\W\d_a-zß-ÿ][\w'.-]{0,30}"  # begins with a capital
+HOUSE_BEFORE = re.compile(rf"(?<![0-9])[0-9]{{1,5}}[A-Za-z]?(?:\x20{NAME}){{1,4}}\Z")
+NUMBER_BEFORE = re.compile(r"(?<![0-9])[0-9]{1,5}(?:\x20?(?:bis|ter|[A-Za-z]))?,?\Z")
+NUMBER_BEHIND = re.compile(r",?\x20[0-9]{1,5}[A-Za-z]?\b")
+STREET_NAME = re.compile(rf"(?:(?:de|du|des|del|la|le|las|los)\x20){{0,2}}{NAME}(?:\x20{NAME}){{0,3}}")
 
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
@@ -48,6 +55,34 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the IBAN from ``start`` ends, words behind it left out; None if no check digits fit."""
+    while end - start >= 15:
+        code = text[start:end].replace(" ", "")
+        if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+            return end
+        end = text.rfind(" ", start, end)
+    return None
+
+
+def address_span(text: str, at: int, behind: int, number: str) -> tuple[int, int] | None:
+    """The address around the street cue from ``at`` to ``behind``, if it has a house number."""
+    if number == "before":
+        m = HOUSE_BEFORE.search(text, max(0, at - 130), at)
+        return m and (m.start(), behind)
+    if number == "behind":
+        m = NUMBER_BEHIND.match(text, behind)
+        while at and text[at - 1].isalpha():
+            at -= 1
+        return m and (at, m.end())
+    if not (name := STREET_NAME.match(text, behind)):
+        return None
+    if m := NUMBER_BEFORE.search(text, max(0, at - 10), at):
+        return m.start(), name.end()
+    m = NUMBER_BEHIND.match(text, name.end())
+    return m and (at + 1, m.end())
+
+
 def _byte(digits: str) -> bool:
     digits = digits.lstrip("0")
     return len(digits) <= 3 and int(digits or 0) <= 255
@@ -61,7 +96,7 @@ def anchors() -> ahocorasick.Automaton:
     for cue in ACCOUNT_CUES:
         automaton.add_word(cue, ("account", len(cue)))
     for cue in ADDRESS_CUES:
-        automaton.add_word(cue, ("address", len(cue)))
+        automaton.add_word(cue, (ADDRESS_CUES[cue], len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -110,12 +145,14 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
             if m := LOGIN.match(text, last + 1):
                 more.append((last + 1, "login", m.end()))
         elif anchor == "account":
-            if (at == 0 or not text[at - 1].isalnum()) and (m := ACCOUNT.match(text, last + 1)):
+            if at and text[at - 1].isalnum():
+                continue
+            if m := ACCOUNT.match(text, last + 1):
                 more.append((m.start(1), "account", m.end(1)))
-        elif m := HOUSE_BEFORE.search(text, max(0, at - 130), at):
-            more.append((m.start(), "address", last + 1))
-        elif m := HOUSE_AFTER.match(text, last + 1):
-            more.append((at + (text[at] == " "), "address", m.end()))
+            elif (m := IBAN.match(text, last + 1)) and (end := iban_end(text, m.start(1), m.end(1))):
+                more.append((m.start(1), "account", end))
+        elif span := address_span(text, at, last + 1, anchor):
+            more.append((span[0], "address", span[1]))
 
     base.sort()
     starts = [span[0] for span in base]

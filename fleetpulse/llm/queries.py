@@ -45,13 +45,15 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *_counts(F.col("spans"), pii.BASE_KINDS), *_base_and_all(base, F.col("spans")))
 
 
-def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """The row that stays for every document, through a digest index that starts empty."""
+def exact_duplicates(spark: SparkSession, tables: str, batches: int = 2) -> DataFrame:
+    """The row that stays for every document. They come to a new digest index in batches, as a growing corpus does."""
     digests = work_table(exact_dedup.text_digests(_documents(spark, tables)), "digests")
     table = f"text_digests_{uuid.uuid4().hex[:12]}"
-    exact_dedup.append_new(spark, digests, table)
-    return exact_dedup.resolve(spark, digests, table).select(
-        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    for batch in range(batches):
+        exact_dedup.append_batch(spark, digests.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch), table)
+    resolved = exact_dedup.resolve(spark, digests, table)
+    spark.sql(f"DROP TABLE {table}")  # what it held is in a work table by now
+    return resolved.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def near_duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,16 +26,19 @@ PATTERN_KINDS = (
 WINDOW = 20
 ENTROPY_KINDS = (
     ("random_hex", "0123456789abcdefABCDEF", r"((?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}+(?![A-Za-z0-9+/_=-]))", 3.0),
-    ("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
-     r"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])[A-Za-z0-9+/_=-]{20,}+)", 3.8),
+    # Slashes part paths and an equals sign ends a name, so neither is in a candidate, but for padding behind it.
+    ("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+_=-",
+     r"((?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*+[0-9])(?=[a-z0-9+_-]*+[A-Z])[A-Za-z0-9+_-]{20,}+(?:={1,2}+(?![A-Za-z0-9+_=-]))?+)", 3.8),
     ("random_lower", "abcdefghijklmnopqrstuvwxyz0123456789",
      r"((?<![A-Za-z0-9])(?=[a-z]*+[0-9])(?=[0-9a-f]*+[g-z])[a-z0-9]{20,}+(?![A-Za-z0-9]))", 3.4),
 )
 
-# Strings that look random but are no secrets: UUIDs, alphabets and digits in order, examples.
+# Strings that look random but are no secrets: UUIDs, alphabets and digits in order, examples, and
+# words and numbers joined by dashes or underscores.
 ALLOW_LIST = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|placeholder|changeme"
     r"|abcdefgh|01234567|^sha(256|384|512)-"
+    r"|(?-i:^(?:[_-]*+(?:[A-Z]?+[a-z]++|[A-Z]++|[A-Za-z]?+[0-9]{1,8}+)(?=[_-]|$))++[_-]*+$)"
 )
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"

@@ -85,41 +85,58 @@ def test_personal_data_matches_a_plain_search(spark):
 @pytest.mark.parametrize("text, kind, found", [
     ("see https://ann:pw1@host/x now", "login", "ann:pw1@host"),
     ("IBAN: DE89 3704 0044 0532 0130 00 please", "account", "DE89 3704 0044 0532 0130 00"),
+    ("iban: DE89370400440532013000 BANK", "account", "DE89370400440532013000"),
+    ("Account no. 1234567 is closed", "account", "1234567"),
     ("lives at 12 Long Hill Street now", "address", "12 Long Hill Street"),
+    ("in der Großen Hauptstraße 7b, Bonn", "address", "Hauptstraße 7b"),
+    ("au 12 bis, rue de la Paix à Paris", "address", "12 bis, rue de la Paix"),
+    ("en la calle Mayor 5, Madrid", "address", "calle Mayor 5"),
 ])
 def test_cues_expand_to_boundaries(text, kind, found):
     assert [(k, text[s:e]) for s, _, k, e in pii.find_spans(text, pii.anchors()) if k == kind] == [(kind, found)]
 
 
-def test_exact_dedup_keeps_the_longest_row_and_remembers_batches(spark):
-    table = "digests_for_test"
+@pytest.mark.parametrize("text", [
+    "the road in 2008", "1999 the main street", "the account 1234567 views", "IBAN: DE88 3704 0044 0532 0130 00", "a calle of 3", "Rue de 5"])
+def test_cues_alone_are_no_finds(text):
+    assert [k for _, _, k, _ in pii.find_spans(text, pii.anchors()) if k in ("account", "address")] == []
+
+
+def test_paths_and_names_are_no_secrets(spark):
+    # The key is made up for the test.
+    texts = ["//host/wiki/List_of_Nobel_laureates_by_country_2019", "/Users/admin/Documents/Report_Final_v2", "auth=q8Zr2LmX0vTn5KsY7bWd4HjF==",
+             "x-Some-Very-Long-Header-Name-2020-v2"]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.extra] for r in secret_scan.scan_secrets(as_documents(spark, texts)).collect()}
+    assert got == {0: [], 1: [], 2: [("random_text", 5, 31)], 3: []}
+
+
+def resolved(spark, batches, table, buckets=4):
+    """The result for all rows once the batches are in the index; the table is removed again."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    first = as_documents(spark, ["a b", "ab", "a  b", None, " ", "c"])
-    digests = exact_dedup.text_digests(first)
-    exact_dedup.append_new(spark, digests, table, buckets=4)
-    got = {r.doc_id: (r.keep_id, r.group_size, r.kept, bytes(r.digest).hex()) for r in exact_dedup.resolve(spark, digests, table).collect()}
-    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
-    assert got == {0: (2, 3, False, sha("ab")), 1: (2, 3, False, sha("ab")), 2: (2, 3, True, sha("ab")),
-                   3: (4, 2, False, sha("")), 4: (4, 2, True, sha("")), 5: (5, 1, True, sha("c"))}
-
-    second = exact_dedup.text_digests(spark.createDataFrame([(10, "ab "), (11, "new")], "doc_id long, text string"))
-    exact_dedup.append_new(spark, second, table, buckets=4)
-    assert {r.doc_id: r.keep_id for r in exact_dedup.resolve(spark, second, table).collect()} == {10: 2, 11: 11}
-    assert spark.table(table).count() == 4
-    exact_dedup.append_new(spark, second.limit(0), table, buckets=4)
-    assert spark.table(table).count() == 4
+    new = [exact_dedup.append_batch(spark, exact_dedup.text_digests(batch), table, buckets).count() for batch in batches]
+    rows = batches[0]
+    for batch in batches[1:]:
+        rows = rows.unionByName(batch)
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept, bytes(r.digest).hex())
+           for r in exact_dedup.resolve(spark, exact_dedup.text_digests(rows), table).collect()}
     spark.sql(f"DROP TABLE {table}")
+    return got, new
+
+
+def test_exact_dedup_keeps_the_longest_row_of_all_batches(spark):
+    docs = as_documents(spark, ["a b", "ab", "a  b", None, " ", "c", " a b  ", "", "new"])
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    want = {i: (6, 4, i == 6, sha("ab")) for i in (0, 1, 2, 6)} | {i: (4, 3, i == 4, sha("")) for i in (3, 4, 7)} \
+        | {5: (5, 1, True, sha("c")), 8: (8, 1, True, sha("new"))}
+    assert resolved(spark, [docs], "digests_at_once") == (want, [4])
+    parts = [docs.where(c) for c in ("doc_id < 6", "doc_id = 6", "doc_id < 0", "doc_id > 6")]
+    assert resolved(spark, parts, "digests_in_batches") == (want, [3, 0, 0, 1])
 
 
 def test_heavy_groups_resolve_like_others(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "HEAVY_SHARE", 2)
-    table = "heavy_digests_for_test"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    digests = exact_dedup.text_digests(as_documents(spark, ["same"] * 20 + ["x", "y", "x"]))
-    exact_dedup.append_new(spark, digests, table, buckets=2)
-    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.resolve(spark, digests, table).collect()}
-    assert got == {**{i: (0, 20) for i in range(20)}, 20: (20, 2), 21: (21, 1), 22: (20, 2)}
-    spark.sql(f"DROP TABLE {table}")
+    got, _ = resolved(spark, [as_documents(spark, ["same"] * 20 + ["x", "y", "x"])], "heavy_digests_for_test", 2)
+    assert {i: r[:2] for i, r in got.items()} == {**{i: (0, 20) for i in range(20)}, 20: (20, 2), 21: (21, 1), 22: (20, 2)}
 
 
 def test_chats_survive_the_round_trip(spark):
