@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.words import SHINGLE_WORDS, mix, pieces, shingle_hashes, word_hashes
-from fleetpulse.session import work_table
 
 RADIUS = 3
 BLOCKS = RADIUS + 1
@@ -137,6 +137,14 @@ class ItemIndex:
         return [(text, item, similarity) for (text, item), similarity in sorted(best.items())]
 
 
+def item_indexes(items: DataFrame, threshold: float) -> Iterator[Broadcast]:
+    """An index for each ``ITEMS_A_PASS`` or so of the ``item_id, text`` rows, sent to all executors."""
+    passes = -(-items.count() // ITEMS_A_PASS)
+    for number in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex(part, threshold))
+
+
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, similarity`` for every benchmark item that a document holds.
@@ -147,12 +155,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
     items = items.select(F.col(item_id_col).alias("item_id"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
     schema = (f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, "
               f"item_id {items.schema['item_id'].dataType.simpleString()}, similarity double")
-    passes = -(-items.count() // ITEMS_A_PASS)
     found = docs.sparkSession.createDataFrame([], schema)
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part, threshold))
-
+    for number, index in enumerate(item_indexes(items, threshold)):
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches):
                 rows = index.value.matches(batch.column("text"))
@@ -166,7 +170,17 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item, whatever their ids."""
-    rows = work_table(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
-    leaks = find_items(rows.select("key", F.col("row")[text_col].alias("text")), items, threshold, "key")
-    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
+    """``docs`` without the rows that hold a benchmark item, whatever their ids.
+
+    Rows are dropped where they are read, so nothing is joined or shuffled.
+    """
+    items = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
+    for index in item_indexes(items, threshold):
+        def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, text_col):
+                clean = np.ones(batch.num_rows, bool)
+                clean[[text for text, _, _ in index.value.matches(batch.column(text_col))]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

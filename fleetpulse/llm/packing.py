@@ -148,10 +148,11 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id"
     """``bin_id, used, pieces`` with the text of each piece: ``doc_id, row, start, size, text``.
 
     ``row`` numbers the rows of ``docs``, since ids may repeat or be missing. The pieces of a row,
-    in order of ``start``, joined up are its text.
+    in order of ``start``, joined up are its text. ``docs`` is read twice and must be a stored
+    table, whose rows keep their places.
     """
-    rows = work_table(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                                  F.col(text_col).alias("text"), F.col(source_col).alias("source")), "rows")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                       F.col(text_col).alias("text"), F.col(source_col).alias("source"))
     packed = pack(rows, capacity, "row").select("bin_id", "used", F.posexplode("pieces").alias("place", "piece")) \
         .select("bin_id", "used", "place", F.col("piece.doc_id").alias("row"), "piece.start", "piece.size")
     text = F.substring("text", F.col("start") + 1, F.col("size"))
