@@ -6,6 +6,8 @@ so a lost executor or a stopped run costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.llm import decontaminate, line_dedup, near_dup, packing, quality, queries
@@ -13,6 +15,14 @@ from fleetpulse.session import new_run_dir, temporary_work
 from fleetpulse.sinks import fs
 
 
+def _without_leftovers(spark: SparkSession, stage: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """The stage's result, stored, so that its work tables can go before the next stage makes its own."""
+    path = new_run_dir(spark, "result")
+    with temporary_work(spark):
+        stage(docs).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely good than poor or toxic, by the ratings in ``labels``."""
     model = quality.fit(docs, queries.ratings(spark, sf_dir))
@@ -21,12 +31,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest of lines that repeat across documents, up to one edited word."""
-    return line_dedup.drop_repeated_lines(docs)
+    return _without_leftovers(spark, line_dedup.drop_repeated_lines, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_dup.drop_near_duplicates(docs)
+    return _without_leftovers(spark, near_dup.drop_near_duplicates, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
