@@ -1,13 +1,18 @@
-"""Near duplicates: an n-gram Jaccard join over MinHash bands.
-
-Texts are sets of word shingles. Every text gets one label for each band, a hash of several
-MinHash values; texts that share a label are candidates. A band has as many values as still let
-pairs at the threshold meet with the target recall. Candidates are then compared exactly.
-
-Texts with the same shingles form a class and are compared once, through one representative.
-Candidate classes are routed by connected component, so each text travels once however many
-labels it shares. Large components are dealt out as pairs of blocks. Links are counted inside
-the tasks; pairs are never written out.
+"""Near duplicates: an n-gram Jaccard join over a MinHash LSH forest.
+
+Texts are sets of word shingles. A text's signature holds one row of MinHash values for each tree
+of the forest. Sorted, the rows of a tree form a prefix trie: texts meet where they share a prefix,
+and the more alike they are, the longer it is. A matched prefix may be shortened until pairs at
+the threshold meet with the target recall, and that is where the join begins. Prefixes that very
+many texts share keep more of their values: their texts meet again under longer prefixes, in more
+trees, which make up for most of the lost chances. So pages of one template, alike but no near duplicates,
+aren't all compared with each other.
+
+Texts that meet are first compared by a short sketch of their signatures, and those that may be
+near duplicates then exactly. Texts with the same shingles form a class and are compared once,
+through one representative. Candidates are routed by connected component, so each text travels
+once however many prefixes it shares. Large components are dealt out as pairs of blocks. Links
+are counted inside the tasks; pairs are never written out.
 
 Defined cases: a null text counts as empty; texts without words are copies of each other and
 link to nothing else; texts of fewer words than a shingle have one shingle of all their words;
@@ -18,6 +23,7 @@ several texts is compared by one of them; rows without an id get no result. Only
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,52 +34,125 @@ from fleetpulse.llm.words import SHINGLE_WORDS, distinct, mix, pieces, shingle_h
 from fleetpulse.operators.graph import connected_components
 from fleetpulse.session import work_table
 
-TREES = 16
+TREES = 24
+FIRST_TREES = 16  # trees in which the shortest prefixes are matched
 LONGEST_PREFIX = 8
 RECALL = 0.999
 
+# Under a prefix that more texts share, they are compared by longer prefixes instead.
+CROWD = 200
+SKETCH_VALUES = 4  # of each tree, one byte of each
+
 # A component above either size is compared in pairs of blocks of about this size.
 BLOCK_TEXTS = 600
 BLOCK_SHINGLES = 1_000_000
 
 
-def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL, longest: int = LONGEST_PREFIX) -> int:
-    """The most values a band at which a pair of this similarity meets in some band with the wanted chance."""
+def prefix_lengths(threshold: float, trees: int = FIRST_TREES, recall: float = RECALL,
+                   longest: int = LONGEST_PREFIX) -> list[int]:
+    """The prefix at which a pair of this similarity meets in some tree with the wanted chance, then the longer ones."""
     length = longest
     while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
         length -= 1
-    return length
+    return [*range(length, longest, 2), longest]
 
 
-def signatures(docs: DataFrame, threshold: float, size: int) -> DataFrame:
-    """``doc_id, class_a, class_b, shingles, labels``: a 128-bit hash of the shingles, their count, a label per band."""
-    length = prefix_length(threshold)
+def signatures(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, class_a, class_b, shingles, signature, sketch``.
+
+    The classes are a 128-bit hash of the shingles. The signature has ``LONGEST_PREFIX`` values of two bytes a tree.
+    """
     random = np.random.default_rng(11)
-    factors = random.integers(0, 2**63, TREES * length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, class_a long, class_b long, shingles long, labels array<long>"
+    factors = random.integers(0, 2**63, TREES * LONGEST_PREFIX, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, class_a long, class_b long, shingles long, "
+              "signature binary, sketch binary")
+
+    def rows_of_bytes(values: np.ndarray) -> pa.Array:
+        ends = np.arange(len(values) + 1, dtype=np.int32) * np.int32(values[:1].nbytes)
+        return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(ends), pa.py_buffer(values.tobytes())])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             values, begins = shingle_hashes(*word_hashes(batch.column("text")), size)
             counts = np.diff(begins)
             filled = np.flatnonzero(counts)
-            labels = np.zeros((len(counts), TREES), np.uint64)
+            least = np.zeros((len(counts), len(factors)), np.uint16)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(values + np.uint64(salt)))]) for salt in (1, 2)]
             if len(filled):
-                for tree in range(TREES):
-                    for factor in factors[tree * length:(tree + 1) * length]:
-                        least = np.minimum.reduceat(values * factor, begins[filled])
-                        labels[filled, tree] = mix(labels[filled, tree] ^ least) + np.uint64(tree)
-            lists = pa.ListArray.from_arrays(
-                np.arange(0, labels.size + 1, TREES, dtype=np.int32),
-                labels.ravel().view(np.int64))
+                product = np.empty_like(values)
+                for i, factor in enumerate(factors):
+                    np.multiply(values, factor, out=product)
+                    least[filled, i] = mix(np.minimum.reduceat(product, begins[filled])) & np.uint64(0xFFFF)
+            short = least.reshape(len(counts), TREES, LONGEST_PREFIX)[:, :, :SKETCH_VALUES].astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array((s[begins[1:]] - s[begins[:-1]]).view(np.int64)) for s in sums),
-                 pa.array(counts.astype(np.int64)), lists], ["doc_id", "class_a", "class_b", "shingles", "labels"])
+                 pa.array(counts.astype(np.int64)), rows_of_bytes(least), rows_of_bytes(short.reshape(len(counts), -1))],
+                ["doc_id", "class_a", "class_b", "shingles", "signature", "sketch"])
 
     return docs.mapInArrow(sign, schema)
 
 
+def _runs(lists: pa.Array, most: int = 20_000) -> Iterator[pa.Array]:
+    """The same lists, in runs of about ``most`` entries."""
+    part = (lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()) // most
+    for run in np.split(np.arange(len(lists)), np.flatnonzero(np.diff(part)) + 1):
+        if len(run):
+            yield lists.slice(run[0], len(run))
+
+
+def sketch_links(met: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: links that connect the texts of each row's ``texts (rep, sketch)`` that may reach the threshold."""
+    kind = met.schema["texts"].dataType.elementType["rep"].dataType.simpleString()
+    values = TREES * SKETCH_VALUES
+    # Four standard deviations below what a pair at the threshold has in common.
+    least = values * threshold - 4 * (values * threshold * (1 - threshold)) ** 0.5
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (lists for batch in batches for lists in _runs(batch.column("texts"))):
+            reps, sketches = texts.flatten().flatten()
+            node = np.repeat(np.arange(len(texts)), np.diff(texts.offsets.to_numpy()))
+            sketch = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, values)
+            ends = []
+            for apart in range(1, int(np.bincount(node).max(initial=0))):
+                one = np.flatnonzero(node[apart:] == node[:-apart])
+                one = one[(sketch[one] == sketch[one + apart]).sum(axis=1) >= least]
+                ends.append((one, one + apart))
+            root = np.arange(len(node))
+            if ends:
+                one, other = (np.concatenate(side) for side in zip(*ends))
+                while (root[one] != root[other]).any():
+                    low = np.minimum(root[one], root[other])
+                    for side in (root[one], root[other], one, other):
+                        np.minimum.at(root, side, low)
+                    root = root[root]
+            linked = np.flatnonzero(root != np.arange(len(node)))
+            yield pa.RecordBatch.from_arrays([reps.take(pa.array(root[linked])), reps.take(pa.array(linked))], ["a", "b"])
+
+    return met.select("texts").mapInArrow(link, f"a {kind}, b {kind}")
+
+
+def forest_links(classes: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: links that connect all classes that may reach the threshold; ``classes`` has a ``rep`` for each."""
+    lengths, found = prefix_lengths(threshold), []
+    members = classes.where("shingles > 0").select("rep", "signature")
+    for length in lengths:
+        trees = F.sequence(F.lit(0), F.lit((FIRST_TREES if length == lengths[0] else TREES) - 1))
+        prefix = lambda tree: F.xxhash64(tree, F.substring("signature", tree * 2 * LONGEST_PREFIX + 1, F.lit(2 * length)))
+        labelled = members.select("rep", F.explode(F.transform(trees, prefix)).alias("label"))
+        shared = labelled.groupBy("label").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        shared = work_table(labelled.join(shared, "label"), "prefixes")
+        met = (shared.where(F.col("n") <= CROWD).select("rep", "label").join(classes.select("rep", "sketch"), "rep")
+               .groupBy("label").agg(F.collect_list(F.struct("rep", "sketch")).alias("texts")))
+        found.append(sketch_links(met, threshold))
+        crowded = shared.where(F.col("n") > CROWD)
+        if crowded.isEmpty():
+            break
+        if length == lengths[-1]:  # as good as near already; each is linked to the first of them
+            found.append(crowded.where("hub < rep").select(F.col("hub").alias("a"), F.col("rep").alias("b")))
+        members = members.join(crowded.select("rep").distinct(), "rep", "left_semi")
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def _overlaps(texts: list[np.ndarray]) -> np.ndarray:
     """Matrix of how many shingles each two sets share, built from the shingles that two or more sets have."""
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -155,18 +234,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = work_table(signatures(texts, threshold, size), "signatures")
+    signed = work_table(signatures(texts, size), "signatures")
     classes = work_table(signed.groupBy("class_a", "class_b").agg(
         F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-        F.first("shingles").alias("shingles"), F.first("labels").alias("labels")), "classes")
-
-    # Candidates: classes that share a label with another one, linked to the smallest of them.
-    labelled = classes.where("shingles > 0").select("rep", F.explode("labels").alias("label"))
-    hubs = labelled.groupBy("label").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
-    links = (labelled.join(hubs.select("label", "hub"), "label")
-             .select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct())
-    links = work_table(links, "candidates")
-    routes = connected_components(links.select(F.col("b").alias("node")).distinct(), links.where("a != b"))
+        *(F.first(c).alias(c) for c in ("shingles", "signature", "sketch"))), "classes")
+
+    links = work_table(forest_links(classes, threshold), "candidates")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    routes = connected_components(ends, links)
 
     parts = routes.select(F.col("node").alias("rep"), F.col("label").alias("part")).join(
         classes.select("rep", "copies", "shingles"), "rep")
