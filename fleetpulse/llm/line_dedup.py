@@ -1,7 +1,8 @@
 """Line deduplication over a whole corpus, up to one edited word.
 
-Of lines that are equal, or differ by one word changed, added or left out, the earliest stays
-(by document id, then line number). Only the words count, without case and punctuation; a line
+A line goes if an earlier line that stays (by document id, then line number) is equal to it or
+differs by one word changed, added or left out. So of a chain of lines, each one word from the next,
+those stay that are further from all earlier ones that stay. Only the words count, without case and punctuation; a line
 without words counts by its marks.
 
 The join is over deletion neighbourhoods: a line emits a hashed key for itself and for each
@@ -24,6 +25,7 @@ id are the same line; ``drop_repeated_lines`` tells all rows apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -103,7 +105,7 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, line, first_doc, first_line``: every line to remove, numbered from 0, and an earlier one like it."""
+    """``doc_id, line, first_doc, first_line``: every line to remove, numbered from 0, and an earlier one like it that stays."""
     spark = docs.sparkSession
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -157,16 +159,52 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  pa.array(position, pa.int32()), _long(key)], ["doc_id", "line", "deleted", "key"])
 
     keyed = work_table(texts.mapInArrow(variants, f"doc_id {kind}, line int, deleted int, key long"), "variants")
-    firsts = (keyed.groupBy("key", "deleted").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-              .groupBy("key").agg(F.collect_list(F.struct("deleted", "first")).alias("firsts"), F.sum("n").alias("n"))
-              .where("n > 1"))
-    one_edit = F.filter("firsts", lambda f: (f["deleted"] == F.col("deleted")) | ((f["deleted"] < 0) != (F.col("deleted") < 0)))
-    near = (keyed.join(firsts, "key").withColumn("first", F.array_min(F.transform(one_edit, lambda f: f["first"])))
-            .where(F.col("first") < place).select("doc_id", "line", "first"))
+    near = _near_staying(keyed)
+    moved = near.select(F.struct("doc_id", "line").alias("first"), F.col("first").alias("staying"))
+    equal = equal.join(moved, "first", "left").select("doc_id", "line", F.coalesce("staying", "first").alias("first"))
     return (equal.unionByName(near).groupBy("doc_id", "line").agg(F.min("first").alias("first"))
             .select("doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")))
 
 
+def _earliest_near(keyed: DataFrame) -> DataFrame:
+    """``doc_id, line, first, open``: the earliest line like each one, of those that stay if there is any.
+
+    ``keyed`` tells of each line whether it is still ``open``, that is, not known to stay.
+    """
+    place = F.struct("open", "doc_id", "line")
+    firsts = (keyed.groupBy("key", "deleted", "open").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+              .groupBy("key").agg(F.collect_list(F.struct("deleted", "first")).alias("firsts"), F.sum("n").alias("n"))
+              .where("n > 1"))
+    earlier = lambda f: F.struct(f["first"]["doc_id"], f["first"]["line"]) < F.struct("doc_id", "line")
+    one_edit = lambda f: (f["deleted"] == F.col("deleted")) | ((f["deleted"] < 0) != (F.col("deleted") < 0))
+    like = F.filter("firsts", lambda f: one_edit(f) & earlier(f))
+    return (keyed.join(firsts, "key").withColumn("first", F.array_min(F.transform(like, lambda f: f["first"])))
+            .where("first IS NOT NULL").groupBy("doc_id", "line").agg(F.min("first").alias("first"))
+            .select("doc_id", "line", F.struct("first.doc_id", "first.line").alias("first"), "first.open"))
+
+
+def _near_staying(keyed: DataFrame) -> DataFrame:
+    """``doc_id, line, first``: every line with an earlier one like it that stays, and the earliest of these.
+
+    A line without an earlier one like it stays, and lines like it go. What is then open are lines
+    like none that stays so far but like another open one; they are few, and only they and the
+    lines that share a key with them are looked at again, until none is open.
+    """
+    line, gone = ["doc_id", "line"], []
+    found = work_table(_earliest_near(keyed.withColumn("open", F.lit(True))).drop("open"), "near")
+    behind = found.select(F.struct(*line).alias("first"), F.lit(True).alias("open"))
+    found = work_table(found.join(behind, "first", "left").select(*line, "first", F.coalesce("open", F.lit(False)).alias("open")), "near")
+    while True:
+        gone.append(found.where("NOT open").select(*line, "first"))
+        still_open = found.where("open").select(*line, "open")
+        if still_open.isEmpty():
+            return reduce(DataFrame.unionByName, gone)
+        keys = keyed.join(still_open, line, "left_semi").select("key").distinct()
+        keyed = work_table(keyed.join(keys, "key", "left_semi").join(gone[-1], line, "left_anti")
+                           .drop("open").join(still_open, line, "left").withColumn("open", F.coalesce("open", F.lit(False))), "open")
+        found = work_table(_earliest_near(keyed).join(still_open.select(*line), line, "left_semi"), "near")
+
+
 def _bit_slot(keys: np.ndarray) -> np.ndarray:
     """Where SQL's bitmap functions put the bit of ``keys`` modulo the bitmap's size."""
     bit = keys.view(np.int64) % BITMAP_BITS
