@@ -2,15 +2,16 @@
 
 Documents are sorted by id and tokenized in the task that writes them. Each task cuts its run
 of documents into shards. A shard is compressed by Re-Pair: frequent neighbouring symbols are
-replaced by a new symbol, again and again, and the rules are stored with the shard. No rule
-spans two documents, so any document can be decoded from its own slice of symbols.
+replaced by a new symbol, again and again, and the rules are stored with the shard, each with
+the number of ids it stands for. These lengths tell where any id lies among the symbols, so a
+reader expands the symbols it wants alone. No rule spans two documents.
 
 A token folder holds two Parquet tables, which any store that Spark writes to can keep:
 
 * ``shards``: ``part, shard, first_token`` (ids before it in its part), ``first_doc, last_doc``
   (for pruning), ``doc_ids``, ``doc_symbols`` (symbols of each document), ``n_tokens``,
-  ``symbols`` and ``rules`` (little-endian unsigned 32-bit integers, or 16-bit symbols where
-  ``wide`` is false)
+  ``symbols`` and ``rules`` (left symbol, right symbol and length of each; little-endian unsigned
+  32-bit integers, or 16-bit symbols where ``wide`` is false)
 * ``parts``: ``part, part_start``: ids before each part in the whole corpus
 
 Defined cases: a null text counts as empty and is written as the end id alone; repeated ids
@@ -161,7 +162,7 @@ def _ranks(members: np.ndarray, top: int) -> tuple[int, np.ndarray]:
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: symbols, where each document ends among them, and the pair behind each new symbol.
+    """Re-Pair: symbols, where each document ends among them, and the pair and length behind each new symbol.
 
     Each round replaces the most frequent pairs at once; where two of them overlap, the left
     one wins. ``ends`` are the positions behind each document's last id.
@@ -169,7 +170,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
     symbols, rules = ids.astype(np.int64), []
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    top = vocabulary
+    top, lengths = vocabulary, np.ones(vocabulary, np.int64)
     room = max(1 << 16, vocabulary) - vocabulary if vocabulary <= 1 << 16 else ROUNDS * RULES_A_ROUND
     for _ in range(ROUNDS):
         pairs = np.where(last[:-1], -1, symbols[:-1] << 32 | symbols[1:])
@@ -199,24 +200,29 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
         symbols, last = symbols[stay], last[stay]
-        rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], 1))
+        length = lengths[chosen >> 32] + lengths[chosen & 0xFFFFFFFF]
+        rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF, length], 1))
+        lengths = np.concatenate([lengths, length])
         top += len(chosen)
-    pairs = np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
-    return symbols, np.flatnonzero(last) + 1, pairs
+    return symbols, np.flatnonzero(last) + 1, np.concatenate(rules) if rules else np.zeros((0, 3), np.int64)
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids behind ``symbols``, and how many ids each symbol stands for."""
-    behind: list[list[int]] = []  # a rule uses earlier rules only
-    for pair in rules.tolist():
-        behind.append([i for part in pair for i in (behind[part - vocabulary] if part >= vocabulary else (part,))])
-    widths = np.concatenate([np.ones(vocabulary, np.int64), np.fromiter(map(len, behind), np.int64, len(behind))])
-    flat = np.concatenate([np.arange(vocabulary), np.fromiter(chain.from_iterable(behind), np.int64)]).astype(np.uint32)
-    begins = np.cumsum(widths) - widths
-    width = widths[symbols]
-    ends = np.cumsum(width)
-    total = int(ends[-1]) if len(ends) else 0
-    return flat[np.repeat(begins[symbols] - ends + width, width) + np.arange(total)], width
+def id_ends(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
+    """How many ids there are up to and with each symbol, from the stored lengths alone."""
+    return np.cumsum(np.concatenate([np.ones(vocabulary, np.int64), rules[:, 2]])[symbols])
+
+
+def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The ids behind ``symbols``: all rules give way to their pairs, until only ids are left."""
+    symbols = symbols.astype(np.int32)
+    while len(ruled := np.flatnonzero(symbols >= vocabulary)):
+        pairs = rules[symbols[ruled] - vocabulary]
+        widths = np.ones(len(symbols), np.int8)
+        widths[ruled] = 2
+        symbols = np.repeat(symbols, widths)
+        left = ruled + np.arange(len(ruled))  # every pair before moved it on by one
+        symbols[left], symbols[left + 1] = pairs[:, 0], pairs[:, 1]
+    return symbols.astype(np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2,
@@ -274,38 +280,81 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     spark.createDataFrame(parts, "part int, part_start long").coalesce(1).write.parquet(f"{path}/parts")
 
 
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards with ``start``, the ids of the whole corpus before each."""
+    starts = F.broadcast(spark.read.schema("part int, part_start long").parquet(f"{path}/parts"))  # a row for each task that wrote
+    return spark.read.parquet(f"{path}/shards").join(starts, "part").withColumn("start", F.col("part_start") + F.col("first_token"))
+
+
+def _grammar(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and rules of one shard."""
+    wide, symbols, rules = (batch.column(name)[row].as_py() for name in ("wide", "symbols", "rules"))
+    return np.frombuffer(symbols, "<u4" if wide else "<u2"), np.frombuffer(rules, "<u4").reshape(-1, 3).astype(np.int64)
+
+
 def read_token_files(spark: SparkSession, path: str, definition: str, end_id: int = 2,
                      only: tuple | None = None, ids: bool = True) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` and, if wanted, ``ids``, decoded from the token folder.
 
     ``start`` counts the ids of all documents before. ``only`` is a first and last document id;
-    shards outside them are not read.
+    shards outside them are not read, and no other document is expanded.
     """
     vocabulary = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
-    shards = spark.read.parquet(f"{path}/shards")
-    if only:
-        shards = shards.where((F.col("last_doc") >= only[0]) & (F.col("first_doc") <= only[1]))
-    starts = F.broadcast(spark.read.schema("part int, part_start long").parquet(f"{path}/parts"))
-    shards = shards.join(starts, "part").select(
-        (F.col("part_start") + F.col("first_token")).alias("start"), "doc_ids", "doc_symbols", "wide", "symbols", "rules")
+    shards = _shards(spark, path)
+    if only:  # a shard that begins with missing ids has no first one
+        shards = shards.where((F.col("last_doc") >= only[0]) & (F.col("first_doc").isNull() | (F.col("first_doc") <= only[1])))
+    shards = shards.select("start", "doc_ids", "doc_symbols", "wide", "symbols", "rules")
     kind = shards.schema["doc_ids"].dataType.elementType.simpleString()
     schema = f"doc_id {kind}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * ids
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                start, _, counts, wide, symbols, rules = (batch.column(k)[i].as_py() if k != 1 else None for k in range(6))
-                doc_ids = batch.column(1).slice(i, 1).flatten()
-                tokens, widths = expand(np.frombuffer(symbols, "<u4" if wide else "<u2"),
-                                        np.frombuffer(rules, "<u4").reshape(-1, 2).astype(np.int64), vocabulary)
-                ends = np.cumsum(widths)[np.cumsum(counts) - 1]
-                begins = np.concatenate([[0], ends[:-1]])
-                crc = [zlib.crc32(tokens[a:b].astype("<u4").tobytes()) for a, b in zip(begins, ends)]
-                columns = [doc_ids, pa.array(begins + start), pa.array(ends - begins), pa.array(crc, pa.int64())]
+                symbols, rules = _grammar(batch, i)
+                doc_ids = batch.column("doc_ids").slice(i, 1).flatten()
+                stops = np.concatenate([[0], np.cumsum(batch.column("doc_symbols").slice(i, 1).flatten().to_numpy())])
+                bounds = np.concatenate([[0], id_ends(symbols, rules, vocabulary)])[stops]
+                if only:  # documents are in order of their ids
+                    low, high = (pa.scalar(value, doc_ids.type) for value in only)
+                    wanted = pc.and_(pc.greater_equal(doc_ids, low), pc.less_equal(doc_ids, high)).fill_null(False)
+                    wanted = np.flatnonzero(wanted.to_numpy(zero_copy_only=False))
+                    if not len(wanted):
+                        continue
+                    doc_ids = doc_ids.slice(wanted[0], len(wanted))
+                    stops, bounds = (ends[wanted[0]:wanted[-1] + 2] for ends in (stops, bounds))
+                tokens = expand(symbols[stops[0]:stops[-1]], rules, vocabulary)
+                places = bounds - bounds[0]
+                crc = [zlib.crc32(tokens[a:b].astype("<u4").tobytes()) for a, b in zip(places, places[1:])]
+                columns = [doc_ids, pa.array(bounds[:-1] + batch.column("start")[i].as_py()), pa.array(np.diff(bounds)),
+                           pa.array(crc, pa.int64())]
                 if ids:
-                    columns.append(pa.ListArray.from_arrays(
-                        pa.array(np.append(begins, len(tokens)).astype(np.int32)), pa.array(tokens.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, schema=None, names=[f.split()[0] for f in schema.split(", ")])
+                    columns.append(pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(tokens.astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in schema.split(", ")])
+
+    return shards.mapInArrow(read, schema)
 
-    decoded = shards.mapInArrow(read, schema)
-    return decoded.where(F.col("doc_id").between(*only)) if only else decoded
+
+def read_token_range(spark: SparkSession, path: str, definition: str, first: int, last: int, end_id: int = 2) -> DataFrame:
+    """``start, ids``: the corpus' ids from place ``first`` to before ``last``, as one run for each shard that holds some.
+
+    So a training job can go on at any place of the corpus. Only files that hold the range are
+    read, and only the symbols that cover it are expanded.
+    """
+    vocabulary = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
+    upto = lambda place: F.max(F.when(F.col("part_start") <= place, F.col("part")))
+    parts = spark.read.schema("part int, part_start long").parquet(f"{path}/parts").agg(upto(first), upto(last - 1)).first()
+    shards = _shards(spark, path).where(F.col("part").between(*parts) & (F.col("start") < last)
+                                        & (F.col("start") + F.col("n_tokens") > first))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, start in enumerate(batch.column("start").to_pylist()):
+                symbols, rules = _grammar(batch, i)
+                ends = np.concatenate([[0], id_ends(symbols, rules, vocabulary)])
+                low, high = max(first - start, 0), min(last - start, ends[-1])
+                begin, end = np.searchsorted(ends, low, "right") - 1, np.searchsorted(ends, high)
+                tokens = expand(symbols[begin:end], rules, vocabulary)[low - ends[begin]:high - ends[begin]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([start + low], pa.int64()), pa.array([tokens], pa.list_(pa.int32()))], ["start", "ids"])
+
+    return shards.select("start", "wide", "symbols", "rules").mapInArrow(read, "start long, ids array<int>")

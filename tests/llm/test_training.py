@@ -99,8 +99,8 @@ def test_grammar_round_trip(vocabulary):
     ends = np.array([1, 2, 900, 3100, 3101, len(ids)])
     symbols, stops, rules = token_files.compress(ids, ends, vocabulary)
     assert len(symbols) < len(ids) / 2
-    back, widths = token_files.expand(symbols, rules, vocabulary)
-    assert (back == ids).all() and (np.cumsum(widths)[stops - 1] == ends).all()
+    assert (token_files.expand(symbols, rules, vocabulary) == ids).all()
+    assert (token_files.id_ends(symbols, rules, vocabulary)[stops - 1] == ends).all()
 
 
 def test_token_files_read_back(spark, definition, tmp_path):
@@ -120,6 +120,32 @@ def test_token_files_read_back(spark, definition, tmp_path):
     assert sorted(r.doc_id for r in some) == [10, 11, 12] and all(got[r.doc_id] == r for r in some)
 
 
+def test_token_ranges_and_documents_are_read_alone(spark, definition, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_TOKENS", 400)
+    monkeypatch.setattr(token_files, "LEAST_COUNT", 2)
+    texts = [f"the bus of line {i % 7} stops at the old market and at the harbour" for i in range(200)]
+    rows = [(None, "no id"), (None, None)] + [(i // 2, text) for i, text in enumerate(texts)]
+    path = str(tmp_path / "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, definition)
+    whole = sorted(token_files.read_token_files(spark, path, definition).collect(), key=lambda r: r.start)
+    corpus = [i for r in whole for i in r.ids]
+    assert [r.doc_id for r in whole] == [None, None] + [i // 2 for i in range(200)]
+    for first, last in ((0, 1), (0, len(corpus)), (5, 1234), (399, 401), (len(corpus) - 1, len(corpus) + 9), (70, 70)):
+        runs = sorted(token_files.read_token_range(spark, path, definition, first, last).collect())
+        assert [i for r in runs for i in r.ids] == corpus[first:last] and (first == last or runs[0].start == first)
+    for doc_id in (0, 57, 99):
+        some = token_files.read_token_files(spark, path, definition, only=(doc_id, doc_id)).collect()
+        assert sorted(some, key=lambda r: r.start) == [r for r in whole if r.doc_id == doc_id]
+
+
+def test_expanding_a_part_gives_its_ids_alone():
+    ids = np.tile([1, 2, 3, 4, 4, 1], 200).astype(np.uint32)
+    symbols, _, rules = token_files.compress(ids, np.array([len(ids)]), 5)
+    ends = np.concatenate([[0], token_files.id_ends(symbols, rules, 5)])
+    for a, b in ((0, 1), (3, 9), (len(symbols) - 1, len(symbols)), (4, 4)):
+        assert (token_files.expand(symbols[a:b], rules, 5) == ids[ends[a]:ends[b]]).all()
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     rnd = random.Random(5)
     words = [f"word{i}" for i in range(500)]
