@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--loaded-at", help="load time for plans that stamp rows (ISO text, UTC)")
     run.add_argument("--terminal", help="terminal name for lines_at_terminal")
+    run.add_argument("--start-at", type=dt.datetime.fromisoformat,
+                     help="when the rider of reachable_area sets out (ISO text with a time zone)")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
@@ -64,6 +67,10 @@ def main(argv: list[str] | None = None) -> int:
         if not args.terminal:
             parser.error("this plan needs --terminal")
         extra["terminal"] = args.terminal
+    if "start_at" in params:
+        if not args.start_at or not args.start_at.tzinfo:
+            parser.error("this plan needs --start-at with a time zone")
+        extra["start_at"] = args.start_at
     result = fn(spark, args.tables, **extra)
     if args.out:
         writer = result.write.mode("overwrite")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import breaks, forecast, progress, tracks
+from fleetpulse.operators import breaks, forecast, progress, reach, tracks
 from fleetpulse.plans.decoding import PARSED_TIME_SQL
 from fleetpulse.session import work_table
 from fleetpulse.sources import read_table
@@ -55,6 +57,15 @@ def line_service_breaks(spark: SparkSession, tables: str) -> DataFrame:
     return breaks.line_service_breaks(read_table(spark, tables, "vehicle_readings"))
 
 
+def reachable_area(spark: SparkSession, tables: str, start_at: dt.datetime, cell: tuple[int, int] | None = None) -> DataFrame:
+    """Where a rider gets by bus from one map cell on the day of ``start_at``, and when; by default from the busiest cell."""
+    readings = work_table(reach.readings_in_cells(vehicle_tracks(spark, tables)), "trip-cells")
+    cell = cell or reach.busiest_cell(readings)
+    if cell is None:  # no bus anywhere
+        return spark.createDataFrame([], "cell_lat long, cell_lon long, arrived_at timestamp, seconds long")
+    return reach.reachable_area(readings, cell, start_at)
+
+
 # Expected results as DuckDB SQL over the stored tables registered as views under their names.
 
 def great_circle_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
