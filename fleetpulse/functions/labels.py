@@ -71,17 +71,18 @@ def double_text(x: Column | str) -> Column:
     """Shortest round-trip decimal text of a double, never in exponent form.
 
     Spark prints ``-23.5`` and ``0.0`` as such but switches to exponent
-    form outside [1e-3, 1e7); those values are expanded exactly through a
-    decimal wide enough for 17 significant digits (down to 1e-20 and up to
-    1e22; beyond that the exponent form is kept).
+    form outside [1e-3, 1e7); there the point is moved within the digits.
+    Below 1e-322 it may print one digit more than needed.
     """
-    c = as_col(x)
-    s = c.cast("string")
-    small = F.regexp_replace(s.try_cast("decimal(38,37)").cast("string"), "0+$", "")
-    large = F.regexp_replace(s.try_cast("decimal(38,16)").cast("string"), "0+$", "")
-    expanded = F.when(F.abs(c) < 1, small).otherwise(large)
-    expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
-    return F.when(s.contains("E"), F.coalesce(expanded, s)).otherwise(s)
+    s = as_col(x).cast("string")
+    power = F.substring_index(s, "E", -1).try_cast("int")
+    digits = F.regexp_replace(F.substring_index(s, "E", 1), r"[-.]|\.?0+$", "")
+    zeros = lambda count: F.repeat(F.lit("0"), count)
+    whole = F.concat(F.substr(digits, F.lit(1), power + 1), zeros(power + 1 - F.length(digits)))
+    part = F.substr(digits, power + 2)
+    expanded = F.when(power < 0, F.concat(F.lit("0."), zeros(-power - 1), digits)) \
+        .otherwise(F.concat(whole, F.lit("."), F.when(part == "", "0").otherwise(part)))
+    return F.when(s.contains("E"), F.concat(F.when(s.startswith("-"), "-").otherwise(""), expanded)).otherwise(s)
 
 
 def coordinate_label(latitude: Column | str, longitude: Column | str) -> Column:

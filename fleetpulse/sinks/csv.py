@@ -36,11 +36,15 @@ def export_zone_csv(lines: DataFrame, destinations: list[str], by: str = "zona")
     """Write one CSV file with a header per ``by`` value into every destination folder.
 
     Rows are shuffled by zone so that one task writes each zone's file; a
-    zone without rows gets no file.
+    zone without rows gets no file. They are computed once for all
+    destinations; what a lost executor held of them is computed again.
     """
-    per_zone = lines.repartition(by)
-    for dest in destinations:
-        per_zone.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(by).csv(dest)
+    per_zone = lines.repartition(by).persist()
+    try:
+        for dest in destinations:
+            per_zone.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(by).csv(dest)
+    finally:
+        per_zone.unpersist()
 
 
 def export_single_csv(spark: SparkSession, df: DataFrame, file_path: str) -> None:
