@@ -72,7 +72,7 @@ def double_text(x: Column | str) -> Column:
 
     Spark prints ``-23.5`` and ``0.0`` as such but switches to exponent
     form outside [1e-3, 1e7); there the point is moved within the digits.
-    Below 1e-322 it may print one digit more than needed.
+    Below 1e-322 and above 1e16 some Java versions give more digits than needed.
     """
     s = as_col(x).cast("string")
     power = F.substring_index(s, "E", -1).try_cast("int")
