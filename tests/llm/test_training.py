@@ -61,6 +61,62 @@ def test_packing_takes_the_tightest_bin():
     assert bins.pieces == [[0], [1, 2], [3]]
 
 
+def plain_best_fit(pieces, capacity, most):
+    """Looks at every bin for every piece: the tightest that fits without a conflict, of equal ones the longest unchanged."""
+    bins = []
+    for turn, (size, source, cluster) in enumerate(pieces):
+        fits = [b for b in bins if b["room"] >= size and not (cluster and cluster in b["clusters"])
+                and not (source and b["sources"].count(source) >= most)]
+        if fits:
+            best = min(fits, key=lambda b: (b["room"], b["turn"]))
+        else:
+            bins.append(best := {"room": capacity, "clusters": [], "sources": [], "pieces": []})
+        best["room"], best["turn"] = best["room"] - size, turn
+        best["clusters"].append(cluster)
+        best["sources"].append(source)
+        best["pieces"].append(turn)
+    return [b["pieces"] for b in bins]
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_packing_matches_a_look_at_every_bin(seed):
+    rnd = random.Random(seed)
+    pieces = [(rnd.randint(1, 40 if seed % 2 else 100), 1 << rnd.randint(0, 3) if rnd.random() < .8 else 0,
+               1 << rnd.randint(0, 30) if rnd.random() < .8 else 0) for _ in range(500)]
+    if seed > 3:
+        pieces.sort(key=lambda p: (-p[0], p[2], p[1]))
+    bins = packing.OpenBins(100)
+    for number, piece in enumerate(pieces):
+        bins.add(number, *piece)
+    assert bins.pieces == plain_best_fit(pieces, 100, packing.SOURCE_LIMIT)
+
+
+def test_the_first_training_step_follows_the_likelihood():
+    rnd = np.random.default_rng(2)
+    lists = [np.sort(rnd.choice(12, rnd.integers(1, 6), replace=False)).astype(np.int32) for _ in range(40)]
+    grades = np.append(rnd.integers(0, 3, 39), 2)
+    begins = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+
+    def likelihood(weights, thresholds):
+        total = 0.0
+        for slots, grade in zip(lists, grades):
+            score = weights[slots].sum() / len(slots) ** 0.25
+            below = [0, *(1 / (1 + np.exp(score - thresholds))), 1]
+            total += np.log(below[grade + 1] - below[grade])
+        return total / len(lists)
+
+    weights, thresholds = np.zeros(12), np.array([-0.5, 0.5])
+    slope = lambda values, i: (likelihood(*values(i, 1e-5)) - likelihood(*values(i, -1e-5))) / 2e-5
+    moved = lambda array, i, by: array + by * (np.arange(len(array)) == i)
+    want = [slope(lambda i, by: (moved(weights, i, by), thresholds), i) for i in range(12)] \
+        + [slope(lambda i, by: (weights, moved(thresholds, i, by)), i) for i in range(2)]
+    model = quality.train(np.concatenate(lists), begins, grades, epochs=1, rate=0.3, shrink=0, batch=100)
+    # AdaGrad's first step is rate * slope / sqrt(slope ** 2 + 1e-6).
+    step = np.concatenate([model.weights[:12].astype(float), model.thresholds - thresholds]) / 0.3
+    assert np.allclose(step, np.array(want) / np.sqrt(np.array(want) ** 2 + 1e-6), atol=1e-4)
+    assert not model.weights[12:].any()
+
+
 @pytest.fixture(scope="module")
 def definition():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
