@@ -44,7 +44,8 @@ SCHEMA = ("n_words bigint, phrases array<struct<label:string,word:bigint>>, "
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, with A to Z in lower case, and where each text's words begin."""
-    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")), GAPS)
+    lower = pc.ascii_lower(texts)  # before the cast: Arrow mixes up the texts of a slice that was cast
+    lists = pc.split_pattern_regex(pc.fill_null(lower.cast(pa.large_string()), ""), GAPS)
     real = pc.not_equal(lists.values, "")  # gaps at the ends of a text leave empty strings
     before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
     return lists.values.filter(real).dictionary_encode(), before[lists.offsets.to_numpy()]

@@ -31,6 +31,14 @@ def test_phrases_match_a_plain_search(spark):
         assert got[i] == (len(words), want)
 
 
+def test_texts_of_many_megabytes_keep_their_own_words(spark):
+    """More text than is looked at in one piece."""
+    texts = [f"{'Word ' * 20_000}MIT License {'x ' * i}" for i in range(90)]
+    got = license_scan.scan_licenses(documents(spark, texts).coalesce(1)).collect()
+    assert {r.doc_id: (r.n_words, [tuple(p) for p in r.phrases]) for r in got} \
+        == {i: (20_002 + i, [("mit", 20_000)]) for i in range(90)}
+
+
 def test_every_matching_block_is_found(spark):
     rnd = random.Random(2)
     texts, best = [], []
