@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 import os
 import tempfile
 import uuid
@@ -117,6 +118,22 @@ def test_bronze_is_readable_after_every_poll(spark, tmp_path):
     assert total == 4
 
 
+def test_polls_can_be_ingested_at_the_same_time(spark, tmp_path):
+    """One poll's end must not take away the unfinished files of another. The replies are made up for the test."""
+    bronze = str(tmp_path / "bronze")
+    body = '{"hr": "10:00", "l": [{"c": "1-10", "sl": 1, "vs": [{"py": -23.5, "px": -46.6, "ta": "x", "a": true}]}]}'
+
+    def ingest(minute):
+        at = dt.datetime(2026, 3, 8, 10, minute, tzinfo=dt.timezone.utc)
+        rows = [(minute, at, 200, body if minute % 4 else "[]")]
+        return jobs.ingest_poll(spark.createDataFrame(rows, schemas.POSITION_RESPONSES), bronze, at)
+
+    with ThreadPoolExecutor(8) as pool:
+        assert list(pool.map(ingest, range(24))) == [int(minute % 4 > 0) for minute in range(24)]
+    assert scan_partitioned(spark, bronze, schemas.BRONZE_POSITIONS).count() == 18
+    assert len(list((tmp_path / "bronze").rglob("part-*.parquet"))) == 24 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_temporary_work_is_removed_and_other_folders_stay(spark):
     kept = session.new_run_dir(spark, "kept")
     with session.temporary_work(spark):
