@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from fleetpulse import schemas
 from fleetpulse.operators.joins import broadcast_if_small
-from fleetpulse.session import new_run_dir, work_table
+from fleetpulse.session import new_run_dir, settings, work_table
 from fleetpulse.sinks import fs
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -145,14 +145,21 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: t
     _placed.add(path)
 
 
+# Files that one task of a compaction writes at a time.
+OPEN_FILES = 8
+
+
 def compact_partitions(spark: SparkSession, path: str, schema: StructType,
                        columns: tuple[str, ...] = tuple(schemas.DATE_PARTITIONS)) -> None:
     """Rewrite a partitioned table so each partition holds exactly one data file, rows unchanged.
 
     Rows are shuffled once, by the partition columns, so one task writes each partition's file.
+    A task keeps the files of its partitions open and doesn't sort its rows first, which would take
+    memory for all of them; only a task with more partitions than ``OPEN_FILES`` sorts the rest.
     """
     finish_swap(spark, path)
-    replace_table(spark, spark.read.schema(schema).parquet(path).repartition(*columns), path, columns)
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        replace_table(spark, spark.read.schema(schema).parquet(path).repartition(*columns), path, columns)
 
 
 # Files of a table stored by place: at least so many, and more beyond so many rows a file.

@@ -103,6 +103,23 @@ def test_compact_partitions_one_file_per_date(spark):
     assert not any(n.startswith("silver.staging") for n in os.listdir(os.path.dirname(path)))
 
 
+def test_compaction_writes_dates_without_a_sort(spark, monkeypatch):
+    """A sort before the write would take memory for all rows of a task."""
+    path = fresh() + "/silver"
+    spark.createDataFrame([bronze_row("S", 1)], schemas.BRONZE_POSITIONS).write.partitionBy("ano", "mes", "dia").parquet(path)
+    plans = []
+
+    def explain(spark, df, path, columns):
+        df.createOrReplaceTempView("to_compact")
+        spark.sql(f"CREATE TABLE compacted USING parquet PARTITIONED BY (ano, mes, dia) LOCATION '{path}.other' AS SELECT * FROM to_compact LIMIT 0")
+        plans.append(spark.sql("EXPLAIN INSERT INTO compacted SELECT * FROM to_compact").first()[0])
+        spark.sql("DROP TABLE compacted")
+
+    monkeypatch.setattr(sinks.tables, "replace_table", explain)
+    sinks.compact_partitions(spark, path, schemas.BRONZE_POSITIONS)
+    assert "Exchange" in plans[0] and "Sort" not in plans[0]
+
+
 # Made-up text that is hard for CSV: separators, quotes, accents, spaces, empty text, NULL.
 TRICKY = [("a,b", 'he said "hi"', "ação", "  spaced  "), ("", None, "x" * 500, "line\nbreak")]
 
