@@ -128,8 +128,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = F.struct("doc_id", "line")
 
     # Equal lines.
-    first = lines.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    equal = lines.join(first, ["hash", "check"]).where(F.col("first") < place).select("doc_id", "line", "first")
+    met = lines.repartition("hash", "check")  # once, for the first of each and for its copies
+    first = met.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    equal = met.join(first, ["hash", "check"]).where(F.col("first") < place).select("doc_id", "line", "first")
 
     # Halves that two different lines share.
     shared = (lines.select("hash", F.explode(F.array_distinct("halves")).alias("half")).groupBy("half")
@@ -171,6 +172,7 @@ def _earliest_near(keyed: DataFrame) -> DataFrame:
 
     ``keyed`` tells of each line whether it is still ``open``, that is, not known to stay.
     """
+    keyed = keyed.repartition("key")  # once, for the earliest lines and for those that look for them
     place = F.struct("open", "doc_id", "line")
     firsts = (keyed.groupBy("key", "deleted", "open").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
               .groupBy("key").agg(F.collect_list(F.struct("deleted", "first")).alias("firsts"), F.sum("n").alias("n"))
