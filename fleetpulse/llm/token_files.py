@@ -25,6 +25,7 @@ import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -153,6 +154,12 @@ class WordEncoder:
         return ids, np.concatenate([[0], ends])[lists.offsets.to_numpy()]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str, joined: str) -> WordEncoder:
+    """The encoder of this process, so that a task knows the words of the tasks before it."""
+    return WordEncoder(definition, joined)
+
+
 def _ranks(members: np.ndarray, top: int) -> tuple[int, np.ndarray]:
     """How many different members there are, and for every symbol its place among them from 1, or 0."""
     used = np.flatnonzero(np.bincount(members, minlength=top))
@@ -240,7 +247,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
               f"doc_ids array<{kind}>, doc_symbols array<int>, wide boolean, symbols binary, rules binary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(definition, joined), TaskContext.get().partitionId()
+        encoder, part = word_encoder(definition, joined), TaskContext.get().partitionId()
         shard = written = waiting = 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 

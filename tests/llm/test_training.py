@@ -138,6 +138,14 @@ def test_words_encode_like_whole_texts(definition):
         assert ids[begins[i]:begins[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_learnt_once_for_all_tasks_of_a_process(definition, monkeypatch):
+    joined = token_files.letters_with_marks(definition)
+    first, _ = token_files.word_encoder(definition, joined).encode(pa.array(["the quick fox."]))
+    monkeypatch.setattr(token_files.WordEncoder, "_learn", lambda *_: pytest.fail("a known word was encoded again"))
+    again, _ = token_files.word_encoder(definition, joined).encode(pa.array(["the quick fox."]))
+    assert again.tolist() == first.tolist()
+
+
 def test_every_letter_before_punctuation(definition):
     letters = [c for c in map(chr, range(65, sys.maxunicode + 1)) if c.isalpha()]
     joined = token_files.letters_with_marks(definition)
